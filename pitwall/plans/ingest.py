@@ -48,7 +48,7 @@ def session_work_list(schedule: DataFrame, seasons: Sequence[int] | None = None,
     listed = F.filter("sessions", lambda s: s["code"] == F.col("session_type_code"))
     return expanded.select(
         *WEEKEND_KEY, "session_type_code", "event_name",
-        F.element_at(listed, 1)["starts_at"].alias("planned_start"))
+        F.try_element_at(listed, F.lit(1))["starts_at"].alias("planned_start"))
 
 
 def select_work_list_rows(landed: DataFrame, work_list: DataFrame) -> DataFrame:

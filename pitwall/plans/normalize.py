@@ -282,10 +282,15 @@ def report_frame(spark: SparkSession, report: list[tuple]) -> DataFrame:
     return spark.createDataFrame(report, "table_name string, rows_after bigint, rows_inserted bigint")
 
 
-def stage_to_store(tables: LandedTables, store: TableStore, name: str = "staging") -> DataFrame:
-    """Stage the ingested rows once into the store so seven loads scan a written table."""
-    from pitwall.plans.staging import staged_rows
-    store.overwrite(name, staged_rows(tables))
+def stage_to_store(tables: LandedTables, store: TableStore, name: str = "staging",
+                   raw: DataFrame | None = None) -> DataFrame:
+    """Stage ingested rows once into the store, so the seven loads scan a written table.
+
+    ``raw`` defaults to the landed batch's work-list rows.
+    """
+    from pitwall.plans.ingest import ingested_rows
+    from pitwall.plans.staging import stage_session_results
+    store.overwrite(name, stage_session_results(ingested_rows(tables) if raw is None else raw))
     return store.read(name, schemas.STAGED_RESULTS)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.session import shared_root
@@ -81,14 +82,19 @@ class TableStore:
         versions = self._numbered(name, "version")
         return self._commit(df, name, "version", (versions[-1] + 1) if versions else 0, None)
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The committed rows of ``name`` (empty with ``schema`` if nothing is committed)."""
+    def read(self, name: str, schema: StructType, with_batch: bool = False) -> DataFrame:
+        """The committed rows of ``name`` (empty with ``schema`` if nothing is committed).
+
+        ``with_batch`` adds the number of the batch that inserted each row.
+        """
         versions = self._numbered(name, "version")
         if versions:
             return self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={versions[-1]}")
         batches = self._numbered(name, "batch")
+        extra = ["batch"] if with_batch else []
         if not batches:
-            return self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("batch", F.lit(None).cast("int")) if with_batch else empty
         paths = [f"{self.path(name)}/batch={b}" for b in batches]
         return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths) \
-            .select(*schema.fieldNames())
+            .select(*schema.fieldNames(), *extra)
