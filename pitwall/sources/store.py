@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,11 +62,12 @@ class TableStore:
     def _commit(self, df: DataFrame, name: str, prefix: str, number: int,
                 partition_by: list[str] | None) -> int:
         staging = f"{self.path(name)}/_staging-{uuid.uuid4().hex}"
-        writer = df.write.mode("error")
+        counter = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        rows = self.spark.read.schema(df.schema).parquet(staging).count()
+        rows = int(counter.get["rows"])
         target = self._Path(f"{self.path(name)}/{prefix}={number}")
         if not self._fs.rename(self._Path(staging), target):
             raise RuntimeError(f"could not commit {target}")
@@ -77,6 +78,17 @@ class TableStore:
         batches = self._numbered(name, "batch")
         return self._commit(df, name, "batch", (batches[-1] + 1) if batches else 0, partition_by)
 
+    def append_epoch(self, name: str, epoch: int, df: DataFrame) -> int | None:
+        """Commit ``df`` as batch ``epoch`` unless that batch is already committed.
+
+        A streaming micro-batch that is retried after a failure carries the
+        same epoch id, so its output is committed exactly once. Returns the
+        row count, or None when the epoch was already committed.
+        """
+        if epoch in self._numbered(name, "batch"):
+            return None
+        return self._commit(df, name, "batch", epoch, None)
+
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Publish ``df`` as the new version of ``name``; returns its row count."""
         versions = self._numbered(name, "version")
