@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import racing as R
-from pitwall.operators.relational import asc, desc, first_per_key, rank_within
+from pitwall.operators.relational import asc, desc, rank_within
 from pitwall.plans.normalize import loaded_warehouse
 from pitwall.plans.prices import dated_prices
 from pitwall.plans.staging import RAW_RESULT_KEY, dedup_raw_extractions
@@ -104,13 +104,16 @@ def race_winners(session_result: DataFrame, weekends: DataFrame) -> DataFrame:
         "constructor_name", "points_scored", "start_position")
 
 
-def qualifying_best_times(staged: DataFrame) -> DataFrame:
-    """Best lap per driver and qualifying session, gap to pole and qualifying order."""
-    quali = staged.filter(F.col("session_type_code").isin("Q", "SS"))
+def qualifying_best_times(ingested: DataFrame) -> DataFrame:
+    """Best lap per driver and qualifying session, gap to pole and qualifying order.
+
+    One landed row per driver and session counts: the first extraction,
+    chosen exactly as the raw dedup chooses, then typed as staging types it.
+    """
+    from pitwall.plans.staging import stage_session_results
+    quali = ingested.filter(F.col("session_type_code").isin("Q", "SS"))
+    first = stage_session_results(dedup_raw_extractions(quali))
     key = ["series_code", "season_year", "round_number", "session_type_code", "first_name", "last_name"]
-    rest = [c for c in quali.columns if c not in key and c != "extracted_at"]
-    first = first_per_key(quali, key, [asc("extracted_at")] + [asc(c) for c in rest],
-                          ["q1_seconds", "q2_seconds", "q3_seconds"])
     best = first.withColumn("best_seconds", F.least("q1_seconds", "q2_seconds", "q3_seconds")) \
         .filter(F.col("best_seconds").isNotNull())
     session = ["series_code", "season_year", "round_number", "session_type_code"]
@@ -367,8 +370,8 @@ def run_race_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pitwall.plans.staging import staged_rows
-    return qualifying_best_times(staged_rows(LandedTables(spark, tables_dir)))
+    from pitwall.plans.ingest import ingested_rows
+    return qualifying_best_times(ingested_rows(LandedTables(spark, tables_dir)))
 
 
 def run_teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -497,3 +497,301 @@ def reference_sql(name: str) -> str:
     """The full DuckDB query for ``name``: the shared chain as a WITH clause, then the query."""
     ctes = ",\n".join(f"{cte} AS ({body}\n)" for cte, body in CHAIN)
     return f"WITH {ctes}\n{QUERIES[name]}"
+
+_DEDUP_ORDER = ("extracted_at, event_name NULLS LAST, session_start NULLS LAST, DriverId NULLS LAST, "
+                "DriverNumber NULLS LAST, FullName NULLS LAST, Abbreviation NULLS LAST, CountryCode NULLS LAST, "
+                "TeamId NULLS LAST, TeamName NULLS LAST, Position NULLS LAST, GridPosition NULLS LAST, "
+                "ClassifiedPosition NULLS LAST, Q1 NULLS LAST, Q2 NULLS LAST, Q3 NULLS LAST, \"Time\" NULLS LAST, "
+                "Status NULLS LAST, Points NULLS LAST, Laps NULLS LAST")
+_RAW_KEY = "series_code, season_year, round_number, session_type_code, FirstName, LastName"
+_STAGED_BODY = dict(CHAIN)["staged"]
+
+
+def _date_key(expr: str) -> str:
+    return (f"CAST(year({expr}) * 10000 + month({expr}) * 100 + day({expr}) AS INTEGER)")
+
+
+CHAIN += [
+    ("dedup", f"""
+        SELECT {_RAW_COLS} FROM (
+          SELECT *, row_number() OVER (PARTITION BY {_RAW_KEY} ORDER BY {_DEDUP_ORDER}) AS rn FROM ingested)
+        WHERE rn = 1"""),
+    ("quali_first", _STAGED_BODY.replace("FROM ingested",
+                                         "FROM dedup WHERE session_type_code IN ('Q', 'SS')")),
+    ("scored", """
+        SELECT *, first_name || ' ' || last_name AS driver_name FROM session_result
+        WHERE type_name IN ('sprint', 'race')"""),
+    ("value_marks", """
+        SELECT driver_name, value_tier, avg(CAST(current_price AS DOUBLE)) AS avg_price,
+               avg(CAST(total_points AS DOUBLE)) AS avg_total_points
+        FROM driver_value WHERE season_year BETWEEN 2025 AND 2025 GROUP BY driver_name, value_tier
+        HAVING avg(CAST(current_price AS DOUBLE)) IS NOT NULL"""),
+    ("value_trend", """
+        SELECT count(*) AS n,
+               CASE WHEN count(*) >= 2 AND var_pop(avg_price) > 0 THEN regr_slope(avg_total_points, avg_price) END
+                 AS slope,
+               CASE WHEN count(*) >= 2 AND var_pop(avg_price) > 0
+                    THEN regr_intercept(avg_total_points, avg_price) END AS intercept,
+               CASE WHEN count(*) >= 2 AND var_pop(avg_price) > 0 THEN regr_r2(avg_total_points, avg_price) END
+                 AS r2
+        FROM value_marks"""),
+    ("dim_driver", """
+        SELECT d.driver_id AS driver_id_natural, d.first_name || ' ' || d.last_name AS full_name, d.first_name,
+               d.last_name, c.country_name AS nationality, d.date_of_birth, d.permanent_number, d.debut_date,
+               true AS is_active
+        FROM driver d JOIN country c ON c.country_id = d.nationality_country_id"""),
+    ("latest_engine", """
+        SELECT team_name, season_year, engine_name AS current_engine FROM (
+          SELECT *, row_number() OVER (PARTITION BY team_name ORDER BY season_year DESC, engine_name DESC NULLS LAST)
+                 AS rn FROM team_engines) WHERE rn = 1"""),
+    ("dim_constructor", """
+        SELECT k.constructor_id AS constructor_id_natural, k.constructor_name, k.short_name,
+               lic.country_name AS licensed_country, hq.country_name AS headquarters_country, e.current_engine
+        FROM constructor k JOIN country lic ON lic.country_id = k.licensed_country_id
+        LEFT JOIN country hq ON hq.country_id = k.headquarters_country_id
+        LEFT JOIN latest_engine e ON e.team_name = k.constructor_name"""),
+    ("dim_circuit", """
+        SELECT ci.circuit_id AS circuit_id_natural, ci.circuit_name, ci.city, co.country_name AS country,
+               ci.length_km, ci.turns, ci.direction, ci."type"
+        FROM circuit ci JOIN country co ON co.country_id = ci.country_id"""),
+    ("dim_race_weekend", f"""
+        SELECT race_weekend_id AS race_weekend_id_natural, series_code, weekend_name, season_year, round_number,
+               is_sprint_weekend, {_date_key('start_date')} AS start_date_key, circuit_id AS circuit_key
+        FROM race_weekend"""),
+    ("dim_session", f"""
+        SELECT se.session_id AS session_id_natural, se.race_weekend_id AS race_weekend_key,
+               {_date_key('se.start_datetime')} AS date_key, se.type_name AS session_type, k.is_points_scoring,
+               se.start_datetime, se.series_code, se.season_year, se.round_number
+        FROM session se LEFT JOIN session_kinds k ON k.type_name = se.type_name"""),
+    ("fact_session_result", f"""
+        SELECT r.session_id AS session_key, r.driver_id AS driver_key, r.constructor_id AS constructor_key,
+               se.race_weekend_id AS race_weekend_key, rw.circuit_id AS circuit_key,
+               {_date_key('se.start_datetime')} AS date_key, r.start_position, r.finish_position,
+               r.qualifying_position_before_penalties,
+               CAST(r.finish_position - r.start_position AS SMALLINT) AS position_delta, r.total_laps_completed,
+               r.fastest_lap_flag, r.outcome_status = 'dnf' AS did_not_finish_flag,
+               r.outcome_status = 'dsq' AS disqualified_flag, r.points_scored, r.series_code, r.season_year,
+               r.round_number, r.type_name AS session_type, r.first_name, r.last_name
+        FROM session_result r JOIN session se ON se.session_id = r.session_id
+        JOIN race_weekend rw ON rw.race_weekend_id = se.race_weekend_id
+        JOIN circuit ci ON ci.circuit_id = rw.circuit_id"""),
+    ("table_counts", """
+        SELECT 'country' AS table_name, count(*) AS n, 1 AS ord FROM country
+        UNION ALL SELECT 'constructor', count(*), 2 FROM constructor
+        UNION ALL SELECT 'driver', count(*), 3 FROM driver
+        UNION ALL SELECT 'circuit', count(*), 4 FROM circuit
+        UNION ALL SELECT 'race_weekend', count(*), 5 FROM race_weekend
+        UNION ALL SELECT 'session', count(*), 6 FROM session
+        UNION ALL SELECT 'session_result', count(*), 7 FROM session_result"""),
+    ("star_counts", """
+        SELECT 'dim_date' AS table_name, CAST(2557 AS BIGINT) AS n
+        UNION ALL SELECT 'dim_driver', count(*) FROM dim_driver
+        UNION ALL SELECT 'dim_constructor', count(*) FROM dim_constructor
+        UNION ALL SELECT 'dim_circuit', count(*) FROM dim_circuit
+        UNION ALL SELECT 'dim_race_weekend', count(*) FROM dim_race_weekend
+        UNION ALL SELECT 'dim_session', count(*) FROM dim_session
+        UNION ALL SELECT 'fact_session_result', count(*) FROM fact_session_result"""),
+]
+
+_LEADER = """
+        SELECT series_code, season_year, CAST(round_number AS SMALLINT) AS round_number, driver_name,
+               CAST(cum AS DECIMAL(15,2)) AS cumulative_points,
+               CAST(CASE WHEN n = 1 THEN NULL WHEN leaders > 1 THEN 0 ELSE cum - second END AS DECIMAL(15,2)) AS lead
+        FROM (SELECT *, max(CASE WHEN cum < top THEN cum END) OVER w AS second,
+                     sum(CASE WHEN cum = top THEN 1 ELSE 0 END) OVER w AS leaders
+              FROM (SELECT *, max(cum) OVER w AS top, count(*) OVER w AS n
+                    FROM (SELECT c.series_code, c.season_year, c.round_number, s.driver_name,
+                                 sum(s.points_scored) AS cum
+                          FROM (SELECT DISTINCT series_code, season_year, round_number FROM race) c
+                          JOIN scored s ON s.series_code = c.series_code AND s.season_year = c.season_year
+                               AND s.round_number <= c.round_number
+                          GROUP BY 1, 2, 3, 4)
+                    WINDOW w AS (PARTITION BY series_code, season_year, round_number))
+              WINDOW w AS (PARTITION BY series_code, season_year, round_number))
+        WHERE cum = top"""
+
+_BOX = """
+        SELECT s.constructor_name, s.n, s.lower_hinge, s.median, s.upper_hinge,
+               min(m.mark) FILTER (WHERE m.mark BETWEEN s.lo AND s.hi) AS whisker_low,
+               max(m.mark) FILTER (WHERE m.mark BETWEEN s.lo AND s.hi) AS whisker_high,
+               count(*) FILTER (WHERE m.mark < s.lo OR m.mark > s.hi) AS outliers, s.mean, s.total,
+               CAST(rank() OVER (ORDER BY s.total DESC) AS INTEGER) AS rank
+        FROM (SELECT *, lower_hinge - 1.5 * (upper_hinge - lower_hinge) AS lo,
+                     upper_hinge + 1.5 * (upper_hinge - lower_hinge) AS hi
+              FROM (SELECT constructor_name, CAST(any_value(n) AS BIGINT) AS n,
+                           avg(mark) FILTER (WHERE i = floor(d) OR i = ceil(d)) AS lower_hinge,
+                           avg(mark) FILTER (WHERE i = floor((n + 1) / 2.0) OR i = ceil((n + 1) / 2.0)) AS median,
+                           avg(mark) FILTER (WHERE i = n + 1 - floor(d) OR i = n + 1 - ceil(d)) AS upper_hinge,
+                           avg(mark) AS mean, sum(mark) AS total
+                    FROM (SELECT *, (floor((n + 1) / 2.0) + 1) / 2.0 AS d FROM (
+                            SELECT constructor_name, mark,
+                                   row_number() OVER (PARTITION BY constructor_name ORDER BY mark) AS i,
+                                   count(*) OVER (PARTITION BY constructor_name) AS n
+                            FROM (SELECT constructor_name, series_code, season_year, round_number,
+                                         CAST(sum(constructor_race_points) AS DOUBLE) AS mark
+                                  FROM constructor_performance WHERE season_year BETWEEN 2025 AND 2025
+                                  GROUP BY 1, 2, 3, 4)))
+                    GROUP BY constructor_name)) s
+        JOIN (SELECT constructor_name, CAST(sum(constructor_race_points) AS DOUBLE) AS mark
+              FROM constructor_performance WHERE season_year BETWEEN 2025 AND 2025
+              GROUP BY constructor_name, series_code, season_year, round_number) m
+          ON m.constructor_name = s.constructor_name
+        GROUP BY s.constructor_name, s.n, s.lower_hinge, s.median, s.upper_hinge, s.mean, s.total"""
+
+QUERIES.update({
+    "result_corrections": f"""
+        SELECT v.series_code, v.season_year, v.round_number, v.session_type_code, v.FirstName AS first_name,
+               v.LastName AS last_name, f.extracted_at AS first_extracted_at, v.seen_at AS corrected_at,
+               f.Status AS old_status, v.Status AS new_status, f.Points AS old_points, v.Points AS new_points,
+               v.Position AS new_position, v.ClassifiedPosition AS new_classified
+        FROM (SELECT {_RAW_KEY}, Position, Status, Points, ClassifiedPosition, min(extracted_at) AS seen_at,
+                     max(extracted_at) AS last_seen
+              FROM ingested WHERE session_type_code IN ('S', 'R')
+              GROUP BY {_RAW_KEY}, Position, Status, Points, ClassifiedPosition) v
+        JOIN (SELECT * FROM dedup WHERE session_type_code IN ('S', 'R')) f
+          ON f.series_code = v.series_code AND f.season_year = v.season_year AND f.round_number = v.round_number
+         AND f.session_type_code = v.session_type_code AND f.FirstName = v.FirstName AND f.LastName = v.LastName
+        WHERE (v.Position IS DISTINCT FROM f.Position OR v.Status IS DISTINCT FROM f.Status
+               OR v.Points IS DISTINCT FROM f.Points OR v.ClassifiedPosition IS DISTINCT FROM f.ClassifiedPosition)
+          AND v.last_seen > f.extracted_at""",
+    "qualifying_best_times": """
+        SELECT series_code, season_year, round_number, session_type_code, first_name, last_name, best_seconds,
+               CAST(best_seconds - min(best_seconds) OVER s AS DECIMAL(19,9)) AS gap_to_pole,
+               CAST(rank() OVER (s ORDER BY best_seconds) AS INTEGER) AS qualifying_order
+        FROM (SELECT *, least(q1_seconds, q2_seconds, q3_seconds) AS best_seconds FROM quali_first)
+        WHERE best_seconds IS NOT NULL
+        WINDOW s AS (PARTITION BY series_code, season_year, round_number, session_type_code)""",
+    "team_name_variants": """
+        SELECT normal_name, list_sort(list(team_name)) AS variants, sum(n) AS "rows"
+        FROM (SELECT team_name, lower(trim(nfc_normalize(team_name))) AS normal_name, count(*) AS n
+              FROM staged WHERE team_name IS NOT NULL AND team_name <> 'nan' GROUP BY 1, 2)
+        GROUP BY normal_name HAVING count(*) > 1""",
+    "weekend_session_coverage": """
+        SELECT w.series_code, w.season_year, w.round_number, coalesce(c.listed, 0) AS listed,
+               coalesce(c.with_results, 0) AS with_results,
+               coalesce(c.missing_codes, CAST([] AS VARCHAR[])) AS missing_codes,
+               coalesce(x.extractions, 0) AS extractions
+        FROM weekends w
+        LEFT JOIN (
+          SELECT l.series_code, l.season_year, l.round_number, count(*) AS listed,
+                 count(p.session_type_code) AS with_results,
+                 list_sort(list(l.code) FILTER (WHERE p.session_type_code IS NULL)) AS missing_codes
+          FROM (SELECT series_code, season_year, round_number,
+                       unnest(list_distinct(list_transform(sessions, lambda s: s.code))) AS code FROM weekends) l
+          LEFT JOIN (SELECT DISTINCT series_code, season_year, round_number, session_type_code
+                     FROM session_results_raw) p
+            ON p.series_code = l.series_code AND p.season_year = l.season_year AND p.round_number = l.round_number
+           AND p.session_type_code = l.code
+          GROUP BY 1, 2, 3) c
+          ON c.series_code = w.series_code AND c.season_year = w.season_year AND c.round_number = w.round_number
+        LEFT JOIN (SELECT series_code, season_year, round_number, count(DISTINCT extracted_at) AS extractions
+                   FROM session_results_raw GROUP BY 1, 2, 3) x
+          ON x.series_code = w.series_code AND x.season_year = w.season_year AND x.round_number = w.round_number""",
+    "championship_leader_by_round": _LEADER,
+    "teammate_head_to_head": """
+        SELECT a.series_code, a.season_year, a.constructor_name, a.first_name || ' ' || a.last_name AS driver_name,
+               b.first_name || ' ' || b.last_name AS teammate_name, count(*) AS races,
+               count(*) FILTER (WHERE a.finish_position < b.finish_position) AS ahead,
+               CAST(sum(a.points_scored - b.points_scored) AS DECIMAL(15,2)) AS points_diff
+        FROM race a JOIN race b ON a.session_id = b.session_id AND a.constructor_id = b.constructor_id
+             AND a.driver_id <> b.driver_id
+        WHERE a.finish_position IS NOT NULL AND b.finish_position IS NOT NULL
+        GROUP BY 1, 2, 3, 4, 5""",
+    "points_streaks": """
+        SELECT driver_name, series_code, season_year, min(round_number) AS first_round,
+               max(round_number) AS last_round, count(*) AS races
+        FROM (SELECT *, first_name || ' ' || last_name AS driver_name,
+                     sum(CASE WHEN points_scored > 0 THEN 0 ELSE 1 END) OVER (
+                       PARTITION BY driver_id, series_code, season_year ORDER BY round_number
+                       ROWS UNBOUNDED PRECEDING) AS grp
+              FROM race)
+        WHERE points_scored > 0 GROUP BY driver_id, driver_name, series_code, season_year, grp""",
+    "price_at_race": f"""
+        SELECT series_code, season_year, round_number, driver_name, start_datetime, price, points_scored,
+               {_round_div(_cents('points_scored') + ' * 100', _cents('price'), 'DECIMAL(8,2)')} AS points_per_million
+        FROM (SELECT r.series_code, r.season_year, r.round_number, r.first_name || ' ' || r.last_name AS driver_name,
+                     se.start_datetime, r.points_scored,
+                     (SELECT max(q.price) FROM price_changes q
+                      WHERE q.first_name = r.first_name AND q.last_name = r.last_name
+                        AND q.effective_from = (SELECT max(q2.effective_from) FROM price_changes q2
+                                                WHERE q2.first_name = r.first_name AND q2.last_name = r.last_name
+                                                  AND q2.effective_from <= se.start_datetime)) AS price
+              FROM race r JOIN session se ON se.session_id = r.session_id)""",
+    "report_driver_value": """
+        SELECT m.driver_name, m.value_tier, m.avg_price, m.avg_total_points,
+               t.intercept + t.slope * m.avg_price AS fitted_points
+        FROM value_marks m, value_trend t""",
+    "driver_value_trend": "SELECT * FROM value_trend",
+    "report_constructor_consistency": _BOX,
+    "dim_driver": "SELECT * FROM dim_driver",
+    "dim_constructor": "SELECT * FROM dim_constructor",
+    "dim_circuit": "SELECT * FROM dim_circuit",
+    "dim_race_weekend": "SELECT * FROM dim_race_weekend",
+    "dim_session": "SELECT * FROM dim_session",
+    "fact_session_result": "SELECT * FROM fact_session_result",
+    "build_star_schema": "SELECT table_name, n AS \"rows\" FROM star_counts",
+    "fact_orphan_keys": """
+        SELECT 'session_key' AS key_name, count(*) FILTER (WHERE session_key IS NULL) AS null_keys,
+               count(*) FILTER (WHERE session_key IS NOT NULL AND session_key NOT IN
+                                (SELECT session_id_natural FROM dim_session)) AS orphan_keys FROM fact_session_result
+        UNION ALL SELECT 'driver_key', count(*) FILTER (WHERE driver_key IS NULL),
+               count(*) FILTER (WHERE driver_key IS NOT NULL AND driver_key NOT IN
+                                (SELECT driver_id_natural FROM dim_driver)) FROM fact_session_result
+        UNION ALL SELECT 'constructor_key', count(*) FILTER (WHERE constructor_key IS NULL),
+               count(*) FILTER (WHERE constructor_key IS NOT NULL AND constructor_key NOT IN
+                                (SELECT constructor_id_natural FROM dim_constructor)) FROM fact_session_result
+        UNION ALL SELECT 'race_weekend_key', count(*) FILTER (WHERE race_weekend_key IS NULL),
+               count(*) FILTER (WHERE race_weekend_key IS NOT NULL AND race_weekend_key NOT IN
+                                (SELECT race_weekend_id_natural FROM dim_race_weekend)) FROM fact_session_result
+        UNION ALL SELECT 'circuit_key', count(*) FILTER (WHERE circuit_key IS NULL),
+               count(*) FILTER (WHERE circuit_key IS NOT NULL AND circuit_key NOT IN
+                                (SELECT circuit_id_natural FROM dim_circuit)) FROM fact_session_result
+        UNION ALL SELECT 'date_key', count(*) FILTER (WHERE date_key IS NULL),
+               count(*) FILTER (WHERE date_key IS NOT NULL AND NOT (date_key BETWEEN 20200101 AND 20261231))
+        FROM fact_session_result""",
+    "load_normalized": """
+        SELECT table_name, n AS rows_after, n AS rows_inserted FROM table_counts""",
+    "reload_normalized_idempotent": """
+        SELECT table_name, n AS rows_after, CAST(0 AS BIGINT) AS rows_inserted FROM table_counts""",
+    "resume_after_stop": "SELECT table_name, n AS \"rows\" FROM table_counts",
+    "refresh_all": """
+        SELECT 'raw' AS dataset, count(*) AS "rows" FROM ingested
+        UNION ALL SELECT 'staging', count(*) FROM staged
+        UNION ALL SELECT table_name, n FROM table_counts
+        UNION ALL SELECT table_name, n FROM star_counts
+        UNION ALL SELECT 'driver_value', count(*) FROM driver_value
+        UNION ALL SELECT 'driver_recent_form', count(*) FROM driver_recent_form
+        UNION ALL SELECT 'constructor_performance', count(*) FROM constructor_performance""",
+    "backfill_seasons_in_order": """
+        SELECT first_name, last_name, first_season, permanent_number,
+               CAST(row_number() OVER (ORDER BY first_season, first_name, last_name) AS INTEGER) AS driver_id
+        FROM (SELECT s.first_name, s.last_name, s.season_year AS first_season, s.driver_number AS permanent_number,
+                     row_number() OVER (PARTITION BY s.first_name, s.last_name
+                                        ORDER BY s.season_year, s.extracted_at, s.driver_number NULLS LAST,
+                                                 s.country_code) AS rn
+              FROM staged s JOIN nationality_codes n ON n.country_code = s.country_code
+              WHERE s.first_name IS NOT NULL AND s.first_name <> 'nan')
+        WHERE rn = 1""",
+    "approx_most_extracted_drivers": """
+        SELECT FirstName AS first_name, LastName AS last_name, count(*) AS estimate FROM session_results_raw
+        GROUP BY 1, 2 ORDER BY estimate DESC, first_name, last_name LIMIT 20""",
+    "stream_ingest_raw": f"SELECT {_RAW_COLS} FROM ingested",
+    "stream_dedup_extractions": "SELECT * FROM dedup",
+    "stream_load_session_results": "SELECT * FROM session_result",
+    "stream_live_driver_points": """
+        SELECT series_code, season_year, driver_name, CAST(sum(points_scored) AS DECIMAL(15,2)) AS points,
+               count(*) AS sessions
+        FROM scored GROUP BY 1, 2, 3""",
+    "stream_late_row_diversion": f"""
+        SELECT {_SESSION},
+               count(*) FILTER (WHERE NOT (session_start IS NULL OR extracted_at > session_start + INTERVAL 7 DAY))
+                 AS on_time_rows,
+               count(*) FILTER (WHERE session_start IS NULL OR extracted_at > session_start + INTERVAL 7 DAY)
+                 AS late_rows
+        FROM ingested GROUP BY {_SESSION}""",
+    "stream_extraction_activity": """
+        SELECT date_trunc('hour', extracted_at) AS window_start,
+               date_trunc('hour', extracted_at) + INTERVAL 1 HOUR AS window_end, series_code, count(*) AS "rows",
+               count(DISTINCT (season_year, round_number, session_type_code)) AS sessions
+        FROM ingested GROUP BY 1, 2, 3""",
+})
