@@ -340,6 +340,24 @@ def repeated_share_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 17
         (F.count_if(F.col("_n") > 1) / F.count(F.lit(1))).cast("double").alias("repeat_share"))
 
 
+def qualifying_vs_race_gain(ingested: DataFrame, session_result: DataFrame) -> DataFrame:
+    """Places gained from qualifying order to race finish, per driver and race weekend.
+
+    The qualifying order comes from the weekend's ``Q`` session (first
+    extraction per driver); the finish from the stored race result of the
+    same names. Rows need both a qualifying order and a finish.
+    """
+    quali = qualifying_best_times(ingested).filter(F.col("session_type_code") == "Q").select(
+        "series_code", F.col("season_year").cast("smallint").alias("season_year"),
+        F.col("round_number").cast("smallint").alias("round_number"), "first_name", "last_name",
+        "qualifying_order")
+    races = race_rows(session_result).filter(F.col("finish_position").isNotNull())
+    both = races.join(quali, [*WEEKEND, "first_name", "last_name"])
+    return both.select(*WEEKEND, R.full_name("first_name", "last_name").alias("driver_name"),
+                       "qualifying_order", "finish_position",
+                       (F.col("qualifying_order") - F.col("finish_position")).cast("int").alias("places_gained"))
+
+
 def _wh(spark, tables_dir):
     return loaded_warehouse(spark, tables_dir)
 
@@ -448,3 +466,9 @@ def run_cross_view_totals_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_sampled_extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_share_sample(LandedTables(spark, tables_dir).raw)
+
+
+def run_qualifying_vs_race_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans.ingest import ingested_rows
+    wh, tables = _wh(spark, tables_dir)
+    return qualifying_vs_race_gain(ingested_rows(tables), wh.table("session_result"))

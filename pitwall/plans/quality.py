@@ -115,6 +115,20 @@ def weekend_session_coverage(schedule: DataFrame, raw: DataFrame) -> DataFrame:
         F.coalesce("extractions", F.lit(0)).cast("long").alias("extractions"))
 
 
+def sprint_weekend_calendar(schedule: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per non-testing weekend: whether the calendar lists a sprint (S or SS) and the landed sprint rows."""
+    weekends = calendar_weekends(schedule.filter(~F.col("is_testing")))
+    codes = F.transform("sessions", lambda s: s["code"])
+    flagged = weekends.select(*WEEKEND_KEY, "event_name",
+                              (F.array_contains(codes, "S") | F.array_contains(codes, "SS"))
+                              .alias("is_sprint_weekend"))
+    sprints = raw.filter(F.col("session_type_code") == "S").groupBy(*WEEKEND_KEY) \
+        .agg(F.count(F.lit(1)).alias("sprint_rows"))
+    return flagged.join(sprints, WEEKEND_KEY, "left").select(
+        *WEEKEND_KEY, "event_name", F.coalesce("is_sprint_weekend", F.lit(False)).alias("is_sprint_weekend"),
+        F.coalesce("sprint_rows", F.lit(0)).cast("long").alias("sprint_rows"))
+
+
 def countries_named_by_code(circuits: DataFrame, nationalities: DataFrame) -> DataFrame:
     """Circuit countries without a nationality entry, so the country table names them by code."""
     unnamed = circuits.join(nationalities.select("iso_code"), "iso_code", "left_anti")
@@ -155,3 +169,8 @@ def run_countries_named_by_code(spark: SparkSession, tables_dir: str) -> DataFra
     return countries_named_by_code(t.circuits, t.nationalities)
 
 
+
+
+def run_sprint_weekend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = LandedTables(spark, tables_dir)
+    return sprint_weekend_calendar(t.schedule, t.raw)

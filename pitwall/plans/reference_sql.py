@@ -795,3 +795,30 @@ QUERIES.update({
                count(DISTINCT (season_year, round_number, session_type_code)) AS sessions
         FROM ingested GROUP BY 1, 2, 3""",
 })
+
+QUERIES.update({
+    "qualifying_vs_race_gain": """
+        SELECT r.series_code, r.season_year, r.round_number, r.first_name || ' ' || r.last_name AS driver_name,
+               q.qualifying_order, r.finish_position,
+               CAST(q.qualifying_order - r.finish_position AS INTEGER) AS places_gained
+        FROM race r
+        JOIN (SELECT series_code, season_year, round_number, first_name, last_name,
+                     CAST(rank() OVER (PARTITION BY series_code, season_year, round_number ORDER BY best_seconds)
+                          AS INTEGER) AS qualifying_order
+              FROM (SELECT *, least(q1_seconds, q2_seconds, q3_seconds) AS best_seconds FROM quali_first
+                    WHERE session_type_code = 'Q')
+              WHERE best_seconds IS NOT NULL) q
+          ON q.series_code = r.series_code AND q.season_year = r.season_year AND q.round_number = r.round_number
+         AND q.first_name = r.first_name AND q.last_name = r.last_name
+        WHERE r.finish_position IS NOT NULL""",
+    "sprint_weekend_calendar": """
+        SELECT w.series_code, w.season_year, w.round_number, w.event_name,
+               coalesce(list_contains(list_transform(w.sessions, lambda s: s.code), 'S')
+                        OR list_contains(list_transform(w.sessions, lambda s: s.code), 'SS'), false)
+                 AS is_sprint_weekend,
+               coalesce(x.n, 0) AS sprint_rows
+        FROM weekends w
+        LEFT JOIN (SELECT series_code, season_year, round_number, count(*) AS n FROM session_results_raw
+                   WHERE session_type_code = 'S' GROUP BY 1, 2, 3) x
+          ON x.series_code = w.series_code AND x.season_year = w.season_year AND x.round_number = w.round_number""",
+})

@@ -82,6 +82,8 @@ JOBS = {
     "refresh_all": refresh.run_refresh_all,
     "backfill_seasons_in_order": refresh.run_backfill_seasons_in_order,
     "approx_most_extracted_drivers": approx.run_approx_most_extracted_drivers,
+    "qualifying_vs_race_gain": analytics.run_qualifying_vs_race_gain,
+    "sprint_weekend_calendar": quality.run_sprint_weekend_calendar,
     "stream_ingest_raw": results.run_stream_ingest_raw,
     "stream_dedup_extractions": results.run_stream_dedup_extractions,
     "stream_load_session_results": results.run_stream_load_session_results,
