@@ -10,9 +10,21 @@ from pitwall.session import ensure_utc
 from pitwall.sources import schemas
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table, ``<folder>/<name>.parquet``, read with its declared schema."""
-    return spark.read.schema(schemas.LANDED[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Landed file formats and the reader options each needs; the schema is always declared.
+FORMATS = {
+    "parquet": {},
+    "json": {},
+    "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+}
+
+
+def read_landed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One landed table, ``<folder>/<name>.<fmt>``, read with its declared schema (nothing inferred).
+
+    CSV cannot tell an empty text from a missing one; both read as NULL there.
+    """
+    reader = spark.read.schema(schemas.LANDED[name]).format(fmt).options(**FORMATS[fmt])
+    return reader.load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 
 @dataclass
@@ -25,6 +37,7 @@ class LandedTables:
 
     spark: SparkSession
     folder: str
+    fmt: str = "parquet"
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -32,7 +45,7 @@ class LandedTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_landed(self.spark, self.folder, name)
+            self._cache[name] = read_landed(self.spark, self.folder, name, self.fmt)
         return self._cache[name]
 
     @property
