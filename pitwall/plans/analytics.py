@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import racing as R
 from pitwall.operators.relational import asc, desc, rank_within
+from pitwall.operators.windows import last_value_asof
 from pitwall.plans.normalize import loaded_warehouse
 from pitwall.plans.prices import dated_prices
 from pitwall.plans.staging import RAW_RESULT_KEY, dedup_raw_extractions
@@ -268,31 +269,20 @@ def position_gain_leaders(driver_value: DataFrame, min_races: int = 5, top: int
 def price_at_race(session_result: DataFrame, sessions: DataFrame, prices: DataFrame) -> DataFrame:
     """The price in effect at each race's start, and points per million at that price.
 
-    An as-of lookup: race rows and dated price moments of the same driver are
-    merged into one time-ordered sequence per driver name, and each race row
-    takes the last price seen at or before its start (a price at the very
-    start instant applies).
+    An as-of lookup per driver name: the dated price moment with the latest
+    time at or before the race start (a price at the very start instant
+    applies). The lookup is split into monthly buckets so one driver's long
+    price history is never ordered in a single task.
     """
     races = race_rows(session_result).join(sessions.select("session_id", "start_datetime"), "session_id")
     name = ["first_name", "last_name"]
-    race_side = races.select(
-        *name, F.col("start_datetime").alias("_at"), F.lit(1).alias("_kind"), "series_code", "season_year",
-        "round_number", "start_datetime", "points_scored", F.lit(None).cast("decimal(5,2)").alias("_price"))
-    price_side = dated_prices(prices).select(
-        *name, F.col("effective_from").cast("timestamp").alias("_at"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("series_code"), F.lit(None).cast("smallint").alias("season_year"),
-        F.lit(None).cast("smallint").alias("round_number"), F.lit(None).cast("timestamp").alias("start_datetime"),
-        F.lit(None).cast("decimal(5,2)").alias("points_scored"), F.col("price").alias("_price"))
-    merged = race_side.unionByName(price_side)
-    w = Window.partitionBy(*name).orderBy(F.col("_at").asc_nulls_last(), "_kind") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    priced = merged.withColumn("price", F.last("_price", ignorenulls=True).over(w)) \
-        .filter(F.col("_kind") == 1)
-    price = F.when(F.col("start_datetime").isNotNull(), F.col("price"))
+    moments = dated_prices(prices).withColumn("effective_from", F.col("effective_from").cast("timestamp"))
+    left = races.select(*name, "series_code", "season_year", "round_number", "start_datetime", "points_scored")
+    priced = last_value_asof(left, moments, name, "start_datetime", "effective_from", "price", "price")
     return priced.select(
         "series_code", "season_year", "round_number", R.full_name(*name).alias("driver_name"),
-        "start_datetime", price.alias("price"), "points_scored",
-        R.guarded_ratio("points_scored", price, precision=8).alias("points_per_million"))
+        "start_datetime", "price", "points_scored",
+        R.guarded_ratio("points_scored", "price", precision=8).alias("points_per_million"))
 
 
 def constructor_points_ranking(performance: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import desc, first_per_key
+from pitwall.operators.windows import sequence_with_previous
 from pitwall.sources.tables import LandedTables
 
 NAME_KEY = ["first_name", "last_name"]
@@ -35,14 +36,16 @@ def dated_prices(prices: DataFrame) -> DataFrame:
 
 
 def price_change_history(prices: DataFrame) -> DataFrame:
-    """Dated price changes per driver in time order with the previous price and the change."""
-    w = Window.partitionBy(*NAME_KEY).orderBy("effective_from")
-    moments = dated_prices(prices)
-    previous = F.lag("price").over(w)
-    return moments.select(
-        *NAME_KEY, "effective_from", F.row_number().over(w).cast("int").alias("seq"), "price",
-        previous.alias("previous_price"),
-        (F.col("price") - previous).cast("decimal(6,2)").alias("change"))
+    """Dated price changes per driver in time order with the previous price and the change.
+
+    The ordering window runs per driver and month, with the position and
+    price carried in from earlier months, so a driver with a long price
+    history is not sorted in one task.
+    """
+    seq = sequence_with_previous(dated_prices(prices), NAME_KEY, "effective_from", "price")
+    return seq.select(
+        *NAME_KEY, "effective_from", "seq", "price", F.col("previous").alias("previous_price"),
+        (F.col("price") - F.col("previous")).cast("decimal(6,2)").alias("change"))
 
 
 def price_change_audit(prices: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -79,3 +79,49 @@ def test_global_rank_matches_rank(spark):
     want = sorted((r.id, r.rank) for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.col("score").desc())))
                   .collect())
     assert got == want
+
+
+def _dated_rows(seed=11):
+    import datetime as dt
+    rnd = random.Random(seed)
+    base = dt.datetime(2023, 1, 1)
+    times = sorted({base + dt.timedelta(days=rnd.randint(0, 500), hours=rnd.randint(0, 23)) for _ in range(400)})
+    keys = ["a", "b", None]
+    right, used = [], set()
+    for t in times:
+        k = rnd.choice(keys)
+        if (k, t) not in used:
+            used.add((k, t))
+            right.append((k, t, rnd.randint(1, 99)))
+    left = [(rnd.choice(keys), rnd.choice([None, base + dt.timedelta(days=rnd.randint(-20, 520))]), i)
+            for i in range(200)]
+    # a left row exactly at a right row's instant takes that row's value
+    left.append((right[5][0], right[5][1], 999))
+    return left, right
+
+
+def test_last_value_asof_matches_a_scan(spark):
+    from pitwall.operators.windows import last_value_asof
+    left, right = _dated_rows()
+    ldf = spark.createDataFrame(left, "k string, at timestamp, id int")
+    rdf = spark.createDataFrame(right, "k string, t timestamp, v int")
+    got = sorted(((r.id, r.v) for r in last_value_asof(ldf, rdf, ["k"], "at", "t", "v", "v").collect()),
+                 key=lambda x: x[0])
+    want = []
+    for k, at, i in left:
+        seen = [(t, v) for rk, t, v in right if rk == k and at is not None and t <= at]
+        want.append((i, max(seen)[1] if seen else None))
+    assert got == sorted(want, key=lambda x: x[0])
+
+
+def test_sequence_with_previous_matches_a_scan(spark):
+    from pitwall.operators.windows import sequence_with_previous
+    _, right = _dated_rows(seed=5)
+    rdf = spark.createDataFrame(right, "k string, t timestamp, v int")
+    got = sorted((r.k or "", r.t, r.seq, r.previous) for r in sequence_with_previous(rdf, ["k"], "t", "v").collect())
+    want = []
+    for k in {r[0] for r in right}:
+        rows = sorted((t, v) for rk, t, v in right if rk == k)
+        for i, (t, v) in enumerate(rows):
+            want.append((k or "", t, i + 1, rows[i - 1][1] if i else None))
+    assert got == sorted(want)
