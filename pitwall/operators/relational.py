@@ -80,6 +80,20 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return cond
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL keys comparing equal, as a window partition or a GROUP BY groups them.
+
+    The result holds each key column once, as ``join(on=keys)`` would.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r{k}" for k in keys])
+
+
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet (NULL keys compare equal)."""
     right = stored.select(*keys).distinct()

@@ -15,21 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.relational import join_null_safe
+
 
 def _bucket(c: str, unit: str):
     return F.date_trunc(unit, F.col(c))
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` with NULL keys comparing equal, as a window partition groups them."""
-    renamed = right.select(*[F.col(c).alias(f"_r{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"_r{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r{k}" for k in keys])
-
-
 def last_value_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
                     value: str, out: str, unit: str = "month") -> DataFrame:
     """Each left row plus ``out``: ``value`` of the right row with the greatest time at or before its own.
@@ -43,7 +35,7 @@ def last_value_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left
     lcols = left.columns
     lft = left.withColumn("_t", F.col(left_time)).withColumn("_b", _bucket("_t", unit))
     ends = r.groupBy(*keys, "_b").agg(F.max_by("_v", "_t").alias("_end"))
-    buckets = _join_on_keys(lft.select(*keys, "_b").unionByName(r.select(*keys, "_b")).distinct(),
+    buckets = join_null_safe(lft.select(*keys, "_b").unionByName(r.select(*keys, "_b")).distinct(),
                             ends, [*keys, "_b"], "left")
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.withColumn("_carry", F.last("_end", ignorenulls=True).over(earlier)).select(*keys, "_b", "_carry")
@@ -55,7 +47,7 @@ def last_value_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left
     within = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     asof = merged.withColumn("_in", F.last("_v", ignorenulls=True).over(within)).filter(F.col("_kind") == 1)
-    joined = _join_on_keys(asof, carry, [*keys, "_b"], "left")
+    joined = join_null_safe(asof, carry, [*keys, "_b"], "left")
     result = F.when(F.col("_t").isNotNull(), F.coalesce("_in", "_carry"))
     return joined.select(*lcols, result.alias(out))
 
@@ -74,6 +66,6 @@ def sequence_with_previous(rows: DataFrame, keys: Sequence[str], time: str, valu
                            F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
     within = Window.partitionBy(*keys, "_b").orderBy(time)
     local = b.withColumn("_pos", F.row_number().over(within)).withColumn("_lag", F.lag(value).over(within))
-    out = _join_on_keys(local, carry, [*keys, "_b"], "inner")
+    out = join_null_safe(local, carry, [*keys, "_b"], "inner")
     return out.select(*rows.columns, (F.col("_before") + F.col("_pos")).cast("int").alias("seq"),
                       F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag")).alias("previous"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import racing as R
-from pitwall.operators.relational import asc, desc, rank_within
+from pitwall.operators.relational import asc, desc, join_null_safe, rank_within
 from pitwall.operators.windows import last_value_asof
 from pitwall.plans.normalize import loaded_warehouse
 from pitwall.plans.prices import dated_prices
@@ -69,14 +69,17 @@ def championship_leader_by_round(session_result: DataFrame) -> DataFrame:
         *SEASON_KEY, "driver_name", "cumulative_points",
         F.explode(F.filter("rounds", lambda r: (r >= F.col("round_number"))
                            & (F.col("next_round").isNull() | (r < F.col("next_round"))))).alias("at_round"))
-    at_round = Window.partitionBy(*SEASON_KEY, "at_round")
-    leader = F.max("cumulative_points").over(at_round)
-    ranked = expanded.select(
-        "*", leader.alias("_top"),
-        F.max(F.when(F.col("cumulative_points") < leader, F.col("cumulative_points"))).over(at_round).alias("_next"),
-        F.count(F.lit(1)).over(at_round).alias("_drivers"),
-        F.count_if(F.col("cumulative_points") == leader).over(at_round).alias("_leaders"))
-    leaders = ranked.filter(F.col("cumulative_points") == F.col("_top"))
+    # The leader, runner-up and counts come from the distinct totals of each
+    # round (a partial aggregate), so no task holds every driver of a season.
+    slot = [*SEASON_KEY, "at_round"]
+    totals_at = expanded.groupBy(*slot, "cumulative_points").agg(F.count(F.lit(1)).alias("_c"))
+    top = totals_at.groupBy(*slot).agg(
+        F.max("cumulative_points").alias("_top"), F.sum("_c").alias("_drivers"),
+        F.max_by("_c", "cumulative_points").alias("_leaders"))
+    runner_up = join_null_safe(totals_at, top, slot).filter(F.col("cumulative_points") < F.col("_top")) \
+        .groupBy(*slot).agg(F.max("cumulative_points").alias("_next"))
+    leaders = join_null_safe(join_null_safe(expanded, top, slot)
+                             .filter(F.col("cumulative_points") == F.col("_top")), runner_up, slot, "left")
     lead = (F.when(F.col("_drivers") == 1, F.lit(None))
             .when(F.col("_leaders") > 1, F.lit(0))
             .otherwise(F.col("_top") - F.col("_next")))

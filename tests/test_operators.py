@@ -125,3 +125,31 @@ def test_sequence_with_previous_matches_a_scan(spark):
         for i, (t, v) in enumerate(rows):
             want.append((k or "", t, i + 1, rows[i - 1][1] if i else None))
     assert got == sorted(want)
+
+
+def test_championship_leader_ties_lone_drivers_and_carried_totals(spark):
+    from decimal import Decimal
+    from pitwall.plans.analytics import championship_leader_by_round
+    rows = [
+        # season 2024: A and B tie after round 1; C misses round 2 and keeps its total
+        ("X", 2024, 1, "race", "A", "One", "10.00"), ("X", 2024, 1, "race", "B", "Two", "10.00"),
+        ("X", 2024, 1, "race", "C", "Three", "4.00"),
+        ("X", 2024, 2, "race", "A", "One", "1.00"), ("X", 2024, 2, "sprint", "B", "Two", "3.00"),
+        ("X", 2024, 2, "race", "B", "Two", "0.00"),
+        ("X", 2024, 3, "race", "C", "Three", "20.00"),
+        # season 2025: a lone driver has no lead to report
+        ("X", 2025, 1, "race", "A", "One", "7.00"),
+    ]
+    df = spark.createDataFrame(
+        [(s, y, r, t, f, l, Decimal(p)) for s, y, r, t, f, l, p in rows],
+        "series_code string, season_year smallint, round_number smallint, type_name string, "
+        "first_name string, last_name string, points_scored decimal(5,2)")
+    got = sorted((r.season_year, r.round_number, r.driver_name, r.cumulative_points, r.lead)
+                 for r in championship_leader_by_round(df).collect())
+    assert got == [
+        (2024, 1, "A One", Decimal("10.00"), Decimal("0.00")),
+        (2024, 1, "B Two", Decimal("10.00"), Decimal("0.00")),
+        (2024, 2, "B Two", Decimal("13.00"), Decimal("2.00")),
+        (2024, 3, "C Three", Decimal("24.00"), Decimal("11.00")),
+        (2025, 1, "A One", Decimal("7.00"), None),
+    ]
