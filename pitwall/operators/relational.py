@@ -54,19 +54,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order],
     directions = {o.descending for o in order}
     if len(directions) == 1:
         descending = directions.pop()
-        parts, names = [], []
+        parts, field = [], {}
         for i, o in enumerate(order):
             # Under min, a True flag sorts after False; under max, before.
             flag = F.col(o.column).isNull()
             if descending == o.nulls_last:
                 flag = ~flag
             parts += [flag.alias(f"_n{i}"), F.col(o.column).alias(f"_o{i}")]
-            names += [f"_n{i}", f"_o{i}"]
-        payload = [F.col(c).alias(f"_p_{c}") for c in columns]
+            field.setdefault(o.column, f"_o{i}")
+        # A column that is also a sort term is read back from that term.
+        payload = [F.col(c).alias(f"_p_{c}") for c in columns if c not in field]
+        field.update({c: f"_p_{c}" for c in columns if c not in field})
         packed = F.struct(*parts, *payload)
         agg = F.max(packed) if descending else F.min(packed)
         picked = df.groupBy(*keys).agg(agg.alias("_first"))
-        return picked.select(*keys, *[F.col(f"_first._p_{c}").alias(c) for c in columns])
+        return picked.select(*keys, *[F.col(f"_first.{field[c]}").alias(c) for c in columns])
     w = Window.partitionBy(*keys).orderBy(*[_sort_column(o) for o in order])
     return (df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select(*keys, *columns))
