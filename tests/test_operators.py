@@ -153,3 +153,39 @@ def test_championship_leader_ties_lone_drivers_and_carried_totals(spark):
         (2024, 3, "C Three", Decimal("24.00"), Decimal("11.00")),
         (2025, 1, "A One", Decimal("7.00"), None),
     ]
+
+
+def _tukey(values):
+    import math
+    xs = sorted(values)
+    n = len(xs)
+
+    def at(d, top):
+        lo, hi = math.floor(d), math.ceil(d)
+        if top:
+            lo, hi = n + 1 - lo, n + 1 - hi
+        return (xs[lo - 1] + xs[hi - 1]) / 2
+
+    depth = (math.floor((n + 1) / 2) + 1) / 2
+    lower, median, upper = at(depth, False), at((n + 1) / 2, False), at(depth, True)
+    iqr = upper - lower
+    inside = [x for x in xs if lower - 1.5 * iqr <= x <= upper + 1.5 * iqr]
+    return (n, lower, median, upper, min(inside), max(inside), n - len(inside), sum(xs) / n, float(sum(xs)))
+
+
+def test_box_plot_matches_a_sort_with_repeated_marks(spark):
+    rnd = random.Random(7)
+    rows = []
+    for g in range(12):
+        n = rnd.choice([1, 2, 3, 4, 5, 8, 13, 40])
+        spread = rnd.choice([1, 3, 50])
+        rows += [(f"g{g}", float(rnd.randint(0, spread))) for _ in range(n)]
+    rows += [("wide", float(v)) for v in [0, 0, 0, 1, 1, 2, 3, 3, 3, 3, 60, -40]]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.lower_hinge, r.median, r.upper_hinge, r.whisker_low, r.whisker_high, r.outliers,
+                 round(r.mean, 9), r.total) for r in box_plot_stats(df, ["g"], "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        t = _tukey([v for k, v in rows if k == g])
+        want[g] = t[:7] + (round(t[7], 9), t[8])
+    assert got == want
