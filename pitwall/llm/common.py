@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.sources.store import fresh_root
 
@@ -85,3 +87,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         .select(F.col("doc_id").cast("string").alias("id"), "label", "pick", blocks.alias("blocks")).collect()
     rows.sort(key=lambda r: (r["pick"], r["id"], r["label"], r["blocks"]))
     return [(r["id"], r["label"], r["blocks"]) for r in rows]
+
+
+def with_scores(docs: DataFrame, fields: str, make: Callable[[], Callable[[list[str]], list]],
+                keep: list[str] | None = None) -> DataFrame:
+    """Add columns that Python computes from each row's whole text, in Arrow batches.
+
+    ``make`` runs once per task and returns the function from a batch's texts
+    (null: empty) to one array per column of ``fields``. The result has the
+    columns ``keep`` (all by default), less those that ``fields`` replaces,
+    then the new ones. Kept columns pass through unchanged.
+    """
+    new = StructType.fromDDL(fields)
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
+    schema = StructType([docs.schema[c] for c in keep] + new.fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = make()
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *map(pa.array, score(texts))],
+                                             names=[*keep, *new.names])
+
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)
