@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import packed, table, unpacked, written
-from pitwall.llm.shingles import BASE, INVERSE, _powers, mix
+from pitwall.llm.shingles import BASE, INVERSE, mix, powers, window_minimum
 
 GRAM = 32
 SLICE_BYTES, BATCH_TEXTS = 4 << 20, 20_000
@@ -38,17 +38,14 @@ def cut_pieces(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     data = np.frombuffer(b"".join(texts) + bytes(2 * length), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    inverse = _powers(INVERSE, len(data))
+    np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
+    inverse = powers(INVERSE, len(data))
     grams = mix((sums[GRAM:-1] - sums[:-GRAM - 1]) * inverse[:-GRAM])
     bits = np.uint64(len(data).bit_length())
     ranked = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
-    width = length - GRAM + 1
-    blocks = np.concatenate([ranked, np.full(-len(ranked) % width, np.iinfo(np.uint64).max)]).reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     n = int(ends[-1]) if len(ends) else 0
-    anchor = (np.minimum(behind[:n], ahead[width - 1:n + width - 1]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    smallest = window_minimum(ranked, length - GRAM + 1)[:n]
+    anchor = (smallest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
     inside = np.arange(n) + length <= ends[text] if n else np.zeros(0, bool)
     change = np.ones(n + 1, bool)

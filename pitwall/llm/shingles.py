@@ -18,10 +18,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """base^0 to base^(n - 1), modulo 2^64."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values, by the first of them."""
+    top = np.iinfo(values.dtype).max
+    blocks = np.concatenate([values, np.full(-len(values) % width, top, values.dtype)]).reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    n = max(0, len(values) - width + 1)
+    return np.minimum(behind[:n], ahead[width - 1:n + width - 1])
 
 
 def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,8 +45,8 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     # Prefix sums of byte * BASE^place; a word's share, shifted back to place 0, depends on its bytes only.
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts])
+    np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
     text_ends = np.cumsum([len(p) + 1 for p in parts])
     return hashes, np.searchsorted(text_ends, starts, side="right")
 
