@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import default_partitions
+from pitwall.sources.store import written
 
 
 @dataclass(frozen=True)
@@ -106,28 +107,31 @@ def with_dense_ids(df: DataFrame, order: Sequence[str], id_column: str,
                    start_after: Column | int = 0, partitions: int | None = None) -> DataFrame:
     """Number the rows 1..n in ``order`` (plus ``start_after``) without a single-task sort.
 
-    The rows are range-partitioned on ``order`` and sorted within each
-    partition, so partition i holds only keys below those of partition i+1.
-    A row's number is its position inside its partition plus the row count
-    of all earlier partitions. Only that per-partition count table (one row
-    per partition) is combined in one place. ``order`` must identify rows
-    uniquely for the numbering to be deterministic.
+    The rows are range-partitioned on ``order``, sorted within each partition
+    and written once with their partition and position, so partition i holds
+    only keys below those of partition i+1. A row's number is its position
+    plus the row count of all earlier partitions. Counting and numbering read
+    the same written rows, because a second evaluation could draw other range
+    boundaries. ``order`` must identify rows uniquely for the numbering to be
+    deterministic.
     """
     n = partitions or default_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
+    columns = [F.col(c).asc_nulls_first() for c in order]
+    tagged = written(df.repartitionByRange(n, *columns).sortWithinPartitions(*columns)
+                     .withColumn("_mid", F.monotonically_increasing_id())
+                     .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+                     .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).drop("_mid"), "numbered")
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    out = tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    out = out.withColumn(id_column, (F.coalesce(start, F.lit(0)) + F.col("_offset") + F.col("_pos") + 1).cast("int"))
-    return out.drop("_mid", "_part", "_pos", "_offset")
+    number = F.coalesce(start, F.lit(0)) + F.col("_offset") + F.col("_pos") + 1
+    return tagged.join(F.broadcast(_rows_before(tagged)), "_part").withColumn(id_column, number.cast("int")) \
+        .drop("_part", "_pos", "_offset")
+
+
+def _rows_before(tagged: DataFrame) -> DataFrame:
+    """Per partition number ``_part``, the rows of all earlier ones: one row per partition, so small."""
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")) \
+        .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
 
 
 def next_id_base(stored: DataFrame, id_column: str) -> Column:
@@ -146,20 +150,14 @@ def global_rank(df: DataFrame, order: Sequence[Order], rank_column: str = "rank"
 
     Range partitioning keeps equal sort keys in one partition, so a row's
     rank is its rank inside its partition plus the row count of all earlier
-    partitions.
+    partitions. As in ``with_dense_ids``, both come from one written copy.
     """
     n = partitions or default_partitions(df.sparkSession)
     cols = [_sort_column(o) for o in order]
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    ranged = written(df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()), "ranked")
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_part").orderBy(*cols)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return out.withColumn(rank_column, (F.col("_local") + F.col("_offset")).cast("int")) \
-        .drop("_part", "_local", "_offset")
+    return local.join(F.broadcast(_rows_before(ranged)), "_part") \
+        .withColumn(rank_column, (F.col("_local") + F.col("_offset")).cast("int")).drop("_part", "_local", "_offset")
 
 
 def position_in_list(c: str | Column, values: Sequence) -> Column:

@@ -24,7 +24,7 @@ from pitwall.operators.relational import (
 )
 from pitwall.sources import schemas
 from pitwall.sources.store import TableStore, fresh_root
-from pitwall.sources.tables import LandedTables
+from pitwall.sources.tables import LandedTables, landed_state
 
 # Session kinds kept in the warehouse and their fixed type ids.
 SESSION_TYPE_IDS = {"qualifying": 1, "sprint": 2, "race": 3}
@@ -298,13 +298,14 @@ _LOADED: dict[tuple, NormalizedWarehouse] = {}
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> tuple[NormalizedWarehouse, LandedTables]:
-    """The normalized warehouse built from a landed folder, loaded once per session.
+    """The normalized warehouse built from a landed folder, loaded once per session and delivery.
 
     Queries over the normalized tables share one load of the same landed
-    folder instead of each re-running the seven loads.
+    files instead of each re-running the seven loads. Once a file is added or
+    changed, the folder is loaded anew.
     """
     tables = LandedTables(spark, tables_dir)
-    key = (id(spark._jsparkSession), tables_dir.rstrip("/"))
+    key = (id(spark._jsparkSession), landed_state(spark, tables_dir))
     if key not in _LOADED:
         store = TableStore(spark, fresh_root(spark, "warehouse"))
         wh = NormalizedWarehouse(store)
@@ -356,9 +357,12 @@ def run_rejected_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_rejected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rejects beside the loaded tables and return the written rows."""
     wh, tables = loaded_warehouse(spark, tables_dir)
-    return rejected_results(staged_from(wh), Lookups.of(tables), wh.table("session"), wh.table("driver"),
-                            wh.table("constructor"))
+    rejects = rejected_results(staged_from(wh), Lookups.of(tables), wh.table("session"), wh.table("driver"),
+                               wh.table("constructor"))
+    wh.store.overwrite("rejected_results", rejects)
+    return wh.store.read("rejected_results", rejects.schema)
 
 
 def run_load_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:

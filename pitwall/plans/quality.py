@@ -23,25 +23,36 @@ from pitwall.sources.tables import LandedTables
 
 def raw_quality_report(raw: DataFrame, schedule: DataFrame, circuits: DataFrame,
                        nationalities: DataFrame) -> DataFrame:
-    """Counts of dirty values per series and season over every landed row."""
+    """Counts of dirty values per series and season over every landed row.
+
+    Rows are counted per session, event and country first, so the lookups and
+    the calendar join a few counts instead of every row.
+    """
     events = F.broadcast(circuits.select("event_name", F.lit(True).alias("_event_known")).distinct())
     codes = F.broadcast(nationalities.select(F.col("country_code").alias("CountryCode"),
                                              F.lit(True).alias("_country_known")).distinct())
     listed = session_work_list(schedule).select(*SESSION_KEY, F.lit(True).alias("_listed"))
-    rows = raw.join(events, "event_name", "left").join(codes, "CountryCode", "left") \
-        .join(listed, SESSION_KEY, "left")
     code = F.col("session_type_code")
-    return rows.groupBy("series_code", "season_year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("FirstName") == R.MISSING_TEXT).alias("nan_first_name"),
-        F.count_if(F.col("TeamName") == R.MISSING_TEXT).alias("nan_team"),
-        F.count_if(~R.car_number_is_valid("DriverNumber")).alias("bad_driver_number"),
-        F.count_if(code.isin("Q", "SS") & (F.col("Q1") == F.lit(R.MISSING_NANOS))).alias("missing_q1"),
-        F.count_if(code.isin("S", "R") & (F.col("Status").isNull() | (F.col("Status") == ""))).alias("empty_status"),
-        F.count_if(F.col("_event_known").isNull()).alias("unmapped_event"),
-        F.count_if(F.col("_country_known").isNull()).alias("unmapped_country"),
-        F.count_if(F.col("session_start").isNull()).alias("null_start"),
-        F.count_if(F.col("_listed").isNull()).alias("off_calendar"))
+    counted = {
+        "rows": F.count(F.lit(1)),
+        "nan_first_name": F.count_if(F.col("FirstName") == R.MISSING_TEXT),
+        "nan_team": F.count_if(F.col("TeamName") == R.MISSING_TEXT),
+        "bad_driver_number": F.count_if(~R.car_number_is_valid("DriverNumber")),
+        "missing_q1": F.count_if(code.isin("Q", "SS") & (F.col("Q1") == F.lit(R.MISSING_NANOS))),
+        "empty_status": F.count_if(code.isin("S", "R") & (F.col("Status").isNull() | (F.col("Status") == ""))),
+        "null_start": F.count_if(F.col("session_start").isNull())}
+    groups = raw.groupBy(*SESSION_KEY, "event_name", "CountryCode").agg(*[c.alias(name) for name, c in counted.items()])
+    known = groups.join(events, "event_name", "left").join(codes, "CountryCode", "left").join(listed, SESSION_KEY, "left")
+
+    def unknown(flag: str):
+        return F.coalesce(F.sum(F.when(F.col(flag).isNull(), F.col("rows"))), F.lit(0))
+
+    sums = {name: F.sum(name) for name in counted} | {
+        "unmapped_event": unknown("_event_known"), "unmapped_country": unknown("_country_known"),
+        "off_calendar": unknown("_listed")}
+    order = ["rows", "nan_first_name", "nan_team", "bad_driver_number", "missing_q1", "empty_status",
+             "unmapped_event", "unmapped_country", "null_start", "off_calendar"]
+    return known.groupBy("series_code", "season_year").agg(*[sums[name].alias(name) for name in order])
 
 
 def session_start_mismatches(landed: DataFrame, work_list: DataFrame) -> DataFrame:

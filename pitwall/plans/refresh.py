@@ -41,12 +41,18 @@ def reload_normalized_idempotent(spark: SparkSession, tables: LandedTables, stor
 
 def incremental_load(spark: SparkSession, tables: LandedTables, store: TableStore,
                      cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Load rows extracted before ``cutoff``, then the rest; returns the final result table."""
+    """Load rows extracted before ``cutoff``, then the rest; returns the final result table.
+
+    The second load looks at all staged rows again: a driver, team or weekend
+    that only the second batch can map also settles earlier rows that the
+    first load had to reject. Stored keys are never replaced, so for all other
+    rows this changes nothing.
+    """
     staged = stage_to_store(tables, store)
     wh, lk = NormalizedWarehouse(store), Lookups.of(tables)
     before = F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz")
     wh.load(staged.filter(before), lk)
-    wh.load(staged.filter(~before), lk)
+    wh.load(staged, lk)
     return wh.table("session_result")
 
 

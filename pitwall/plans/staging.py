@@ -13,6 +13,7 @@ from pitwall.functions import racing as R
 from pitwall.operators.relational import asc, first_per_key
 from pitwall.plans.ingest import SESSION_KEY, ingested_rows
 from pitwall.sources import schemas
+from pitwall.sources.store import TableStore, fresh_root
 from pitwall.sources.tables import LandedTables
 
 # Natural key of one driver's result in one session, as landed.
@@ -109,12 +110,31 @@ def staged_rows(tables: LandedTables) -> DataFrame:
     return stage_session_results(ingested_rows(tables))
 
 
+STAGING_VIEW = "staged_session_results"
+
+
+def publish_staging(ingested: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Write staging and its rejects, and publish staging as the view ``STAGING_VIEW``; returns both as written."""
+    rejects = staging_rejects(ingested)
+    store.overwrite("staging_rejects", rejects)
+    store.overwrite("staging", stage_session_results(ingested))
+    staged = store.read("staging", schemas.STAGED_RESULTS)
+    staged.createOrReplaceTempView(STAGING_VIEW)
+    return staged, store.read("staging_rejects", rejects.schema)
+
+
 def run_stage_session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged_rows(LandedTables(spark, tables_dir))
+    """Stage the landed batch, record its rejects, and return the published view."""
+    publish_staging(ingested_rows(LandedTables(spark, tables_dir)), TableStore(spark, fresh_root(spark, "staging")))
+    return spark.table(STAGING_VIEW)
 
 
 def run_staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging_rejects(ingested_rows(LandedTables(spark, tables_dir)))
+    """Write the quarantine table of the landed batch and return it."""
+    rejects = staging_rejects(ingested_rows(LandedTables(spark, tables_dir)))
+    store = TableStore(spark, fresh_root(spark, "staging-rejects"))
+    store.overwrite("staging_rejects", rejects)
+    return store.read("staging_rejects", rejects.schema)
 
 
 def run_dedup_raw_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ _BUILT: dict[tuple, dict[str, DataFrame]] = {}
 def built_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The star tables as written from the loaded warehouse of a landed folder."""
     wh, tables = loaded_warehouse(spark, tables_dir)
-    key = (id(spark._jsparkSession), tables_dir.rstrip("/"))
+    key = (id(spark._jsparkSession), wh.store.root)
     if key not in _BUILT:
         frames = star_frames(spark, wh, tables)
         build_star_schema(spark, wh, tables)

@@ -32,6 +32,17 @@ def fresh_root(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored once under the session's shared folder, and read back.
+
+    A written table is computed once however many plans read it, survives the
+    loss of any executor, and gives adaptive execution its true size.
+    """
+    path = fresh_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Committed Parquet tables under one root folder."""
 
@@ -59,7 +70,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._numbered(name, "batch") or self._numbered(name, "version"))
 
-    def _commit(self, df: DataFrame, name: str, prefix: str, number: int,
+    def _claim(self, name: str, prefix: str) -> int:
+        """A number for the next batch or version that no other writer can get.
+
+        Creating the claim file fails if it exists, so of two writers that see
+        the same listing, one moves on to the next number.
+        """
+        taken = self._numbered(name, prefix)
+        number = taken[-1] + 1 if taken else 0
+        while not self._fs.createNewFile(self._Path(f"{self.path(name)}/_claim-{prefix}-{number}")):
+            number += 1
+        return number
+
+    def _commit(self, df: DataFrame, name: str, prefix: str, number: int | None,
                 partition_by: list[str] | None) -> int:
         staging = f"{self.path(name)}/_staging-{uuid.uuid4().hex}"
         counter = Observation(f"rows-{uuid.uuid4().hex[:8]}")
@@ -68,15 +91,18 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
         rows = int(counter.get["rows"])
+        number = self._claim(name, prefix) if number is None else number
         target = self._Path(f"{self.path(name)}/{prefix}={number}")
-        if not self._fs.rename(self._Path(staging), target):
-            raise RuntimeError(f"could not commit {target}")
+        if self._fs.exists(target) or not self._fs.rename(self._Path(staging), target):
+            raise RuntimeError(f"could not commit {target}: it exists or cannot be written")
         return rows
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Commit ``df`` as the next batch of an insert-only table; returns its row count."""
-        batches = self._numbered(name, "batch")
-        return self._commit(df, name, "batch", (batches[-1] + 1) if batches else 0, partition_by)
+        return self._commit(df, name, "batch", None, partition_by)
+
+    def has_epoch(self, name: str, epoch: int) -> bool:
+        return epoch in self._numbered(name, "batch")
 
     def append_epoch(self, name: str, epoch: int, df: DataFrame) -> int | None:
         """Commit ``df`` as batch ``epoch`` unless that batch is already committed.
@@ -85,14 +111,13 @@ class TableStore:
         same epoch id, so its output is committed exactly once. Returns the
         row count, or None when the epoch was already committed.
         """
-        if epoch in self._numbered(name, "batch"):
+        if self.has_epoch(name, epoch):
             return None
         return self._commit(df, name, "batch", epoch, None)
 
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Publish ``df`` as the new version of ``name``; returns its row count."""
-        versions = self._numbered(name, "version")
-        return self._commit(df, name, "version", (versions[-1] + 1) if versions else 0, None)
+        return self._commit(df, name, "version", None, None)
 
     def read(self, name: str, schema: StructType, with_batch: bool = False) -> DataFrame:
         """The committed rows of ``name`` (empty with ``schema`` if nothing is committed).

@@ -27,6 +27,17 @@ def read_landed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     return reader.load(f"{folder.rstrip('/')}/{name}.{fmt}")
 
 
+def landed_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and time of every landed file; it changes whenever a delivery does."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 @dataclass
 class LandedTables:
     """Lazy handles on the landed tables of one folder.

@@ -9,6 +9,8 @@ each micro-batch under its epoch id, so a retried epoch is not written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -87,10 +89,15 @@ def read_latest_per_key(store: TableStore, table: str, schema, keys: list[str])
 
 
 def stream_watermarked_dedup(stream: DataFrame, sink: str, checkpoint: str, delay: str = "7 days") -> None:
-    """Drop repeats of a key that arrive within ``delay`` of event time; state stays bounded."""
-    timed = stream.withColumn("_event_time", F.col("extracted_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(RAW_RESULT_KEY) \
-        .drop("_event_time")
+    """Drop repeats of a key that arrive within ``delay`` of the first; later ones pass again.
+
+    The watermark follows the time of arrival, not that of extraction. So a
+    row seen for the first time is never late, however old its extraction,
+    and the state holds only the keys of the last ``delay``.
+    """
+    timed = stream.withColumn("_arrived_at", F.current_timestamp())
+    deduped = timed.withWatermark("_arrived_at", delay).dropDuplicatesWithinWatermark(RAW_RESULT_KEY) \
+        .drop("_arrived_at")
     _run(deduped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
@@ -172,37 +179,40 @@ class StreamingLoad:
     def staged(self) -> DataFrame:
         return self.store.read("staging", schemas.STAGED_RESULTS)
 
-    def _newest(self, name: str) -> DataFrame:
+    def _insert(self, name: str, epoch: int, build: Callable[[], DataFrame]) -> None:
+        """Commit a table's new rows under the epoch id; a retried epoch keeps what it had committed."""
+        if not self.store.has_epoch(f"normalized/{name}", epoch):
+            self.store.append_epoch(f"normalized/{name}", epoch, build())
+
+    def _inserted(self, name: str, epoch: int) -> DataFrame:
         rows = self.store.read(f"normalized/{name}", schemas.NORMALIZED[name], with_batch=True)
-        last = self.store._numbered(f"normalized/{name}", "batch")
-        return rows.filter(F.col("batch") == (last[-1] if last else -1)).drop("batch")
+        return rows.filter(F.col("batch") == epoch).drop("batch")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        staged_batch = stage_session_results(batch)
-        self.store.append_epoch("staging", epoch, staged_batch)
-        staged_batch = self.store.read("staging", schemas.STAGED_RESULTS, with_batch=True) \
+        self.store.append_epoch("staging", epoch, stage_session_results(batch))
+        staged = self.store.read("staging", schemas.STAGED_RESULTS, with_batch=True) \
             .filter(F.col("batch") == epoch).drop("batch")
-        wh, lk = self.wh, self.lk
-        wh._append("country", load_countries(staged_batch, lk, wh.table("country")))
-        wh._append("constructor", load_constructors(staged_batch, wh.table("country"), wh.table("constructor")))
-        wh._append("driver", load_drivers(staged_batch, lk, wh.table("country"), wh.table("driver")))
-        wh._append("circuit", load_circuits(staged_batch, lk, wh.table("country"), wh.table("circuit")))
-        wh._append("race_weekend", load_race_weekends(staged_batch, lk, wh.table("circuit"),
-                                                      wh.table("race_weekend")))
+        lk, table = self.lk, self.wh.table
+        self._insert("country", epoch, lambda: load_countries(staged, lk, table("country")))
+        self._insert("constructor", epoch, lambda: load_constructors(staged, table("country"), table("constructor")))
+        self._insert("driver", epoch, lambda: load_drivers(staged, lk, table("country"), table("driver")))
+        self._insert("circuit", epoch, lambda: load_circuits(staged, lk, table("country"), table("circuit")))
+        self._insert("race_weekend", epoch,
+                     lambda: load_race_weekends(staged, lk, table("circuit"), table("race_weekend")))
         weekend = ["series_code", "season_year", "round_number"]
-        new_weekends = self._newest("race_weekend").select(
+        new_weekends = self._inserted("race_weekend", epoch).select(
             "series_code", F.col("season_year").cast("int"), F.col("round_number").cast("int"))
-        touched_weekends = staged_batch.select(*weekend).unionByName(new_weekends).distinct()
+        touched_weekends = staged.select(*weekend).unionByName(new_weekends).distinct()
         weekend_rows = self.staged().join(touched_weekends, weekend, "left_semi")
-        wh._append("session", load_sessions(weekend_rows, lk, wh.table("race_weekend"), wh.table("session")))
-        self._results(staged_batch, epoch)
+        self._insert("session", epoch, lambda: load_sessions(weekend_rows, lk, table("race_weekend"), table("session")))
+        self._results(staged, epoch)
 
     def _results(self, staged_batch: DataFrame, epoch: int) -> None:
         key = ["series_code", "season_year", "round_number", "session_type_code", "first_name", "last_name"]
         everything = result_candidates(self.staged())
-        new_drivers = self._newest("driver").select("first_name", "last_name")
-        new_teams = self._newest("constructor").select(F.col("constructor_name").alias("team_name"))
-        new_sessions = self._newest("session").select(
+        new_drivers = self._inserted("driver", epoch).select("first_name", "last_name")
+        new_teams = self._inserted("constructor", epoch).select(F.col("constructor_name").alias("team_name"))
+        new_sessions = self._inserted("session", epoch).select(
             "series_code", F.col("season_year").cast("int"), F.col("round_number").cast("int"), "type_name") \
             .join(F.broadcast(self.lk.session_kinds.select("session_type_code", "type_name")), "type_name") \
             .drop("type_name")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from compare import compare_rows
 from landed import raw_row, write_landed
-from pitwall.plans import normalize, refresh
+from pitwall.plans import normalize, refresh, staging
+from pitwall.plans.ingest import ingested_rows
 from pitwall.sources import schemas
 from pitwall.sources.store import TableStore
 from pitwall.sources.tables import LandedTables
@@ -127,3 +128,38 @@ def test_empty_staging_still_loads_every_circuit_country(spark, sf0001, scratch_
     got = wh.table("country").select("iso_code").collect()
     want = tables.circuits.select("iso_code").distinct().collect()
     assert not compare_rows(got, want, ["iso_code"])
+
+
+def test_a_nationality_mapped_later_settles_earlier_results(spark, scratch_dir):
+    before, after = dt.datetime(2023, 5, 1), dt.datetime(2024, 5, 1)
+    rows = [raw_row(CountryCode="nan", round_number=1, Points=5.0, extracted_at=before),
+            raw_row(FirstName="Bo", LastName="Beta", round_number=1, Points=3.0, extracted_at=before),
+            raw_row(round_number=2, Points=7.0, extracted_at=after)]
+    folder = write_landed(spark, os.path.join(scratch_dir, "in"), rows)
+    tables = LandedTables(spark, folder)
+    columns = ["round_number", "first_name", "points_scored"]
+    got = refresh.incremental_load(spark, tables, TableStore(spark, os.path.join(scratch_dir, "two"))).select(*columns)
+    want, _ = _load(spark, folder, os.path.join(scratch_dir, "one"))
+    want = want.table("session_result").select(*columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() == 3
+
+
+def test_new_files_in_a_queried_folder_are_seen(spark, scratch_dir):
+    folder = write_landed(spark, scratch_dir, [raw_row(Points=5.0)])
+    assert normalize.run_load_session_results(spark, folder).count() == 1
+    write_landed(spark, folder, [raw_row(Points=5.0), raw_row(FirstName="Bo", Points=3.0)])
+    assert normalize.run_load_session_results(spark, folder).count() == 2
+
+
+def test_staging_is_published_and_rejects_are_stored(spark, scratch_dir):
+    rows = [raw_row(DriverNumber="nan"), raw_row(FirstName="Bo", CountryCode="XXX")]
+    folder = write_landed(spark, os.path.join(scratch_dir, "in"), rows)
+    store = TableStore(spark, os.path.join(scratch_dir, "out"))
+    staging.publish_staging(ingested_rows(LandedTables(spark, folder)), store)
+    assert spark.table(staging.STAGING_VIEW).count() == 2
+    assert store.exists("staging_rejects") and store.exists("staging")
+    assert [r["raw_value"] for r in staging.run_staging_rejects(spark, folder).collect()] == ["nan"]
+    assert [(r["first_name"], r["reason"]) for r in normalize.run_rejected_results(spark, folder).collect()] == [("Bo", "driver")]
+    warehouse, _ = normalize.loaded_warehouse(spark, folder)
+    assert warehouse.store.exists("rejected_results")

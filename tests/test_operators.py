@@ -189,3 +189,21 @@ def test_box_plot_matches_a_sort_with_repeated_marks(spark):
         t = _tukey([v for k, v in rows if k == g])
         want[g] = t[:7] + (round(t[7], 9), t[8])
     assert got == want
+
+
+def test_dense_ids_are_unique_on_many_rows_with_extra_columns(spark, scratch_dir):
+    n = 100_000
+    df = spark.range(n).select(F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+                               (F.col("id") % 7).alias("kind"))
+    with_dense_ids(df, ["key"], "row_id", partitions=16).write.parquet(scratch_dir + "/ids")
+    got = spark.read.parquet(scratch_dir + "/ids")
+    assert got.agg(F.countDistinct("row_id"), F.min("row_id"), F.max("row_id")).first() == (n, 1, n)
+    previous = F.lag("key").over(Window.partitionBy(F.floor(F.col("row_id") / 1000)).orderBy("row_id"))
+    assert got.withColumn("_before", previous).filter("_before >= key").isEmpty()
+
+
+def test_global_rank_matches_rank_on_many_rows(spark):
+    df = spark.range(100_000).select("id", (F.xxhash64("id") % 40_000).alias("score"), F.lit("x").alias("payload"))
+    got = global_rank(df, [desc("score")], partitions=16)
+    want = F.rank().over(Window.orderBy(F.col("score").desc_nulls_last()))
+    assert got.withColumn("_want", want).filter(F.col("rank") != F.col("_want")).isEmpty()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import compare_rows
 from pitwall.operators.relational import position_in_list
+from pitwall.sources.store import TableStore
 from pitwall.sources.tables import LandedTables, read_landed
 
 
@@ -32,3 +33,11 @@ def test_explicit_list_order_puts_unlisted_values_last(spark):
     df = spark.createDataFrame([("R",), ("FP1",), ("X",), ("Q",)], "code string")
     got = [r.code for r in df.orderBy(position_in_list("code", ["FP1", "Q", "R"]).asc_nulls_last()).collect()]
     assert got == ["FP1", "Q", "R", "X"]
+
+
+def test_two_writers_with_the_same_listing_both_keep_their_rows(spark, scratch_dir):
+    first, second = TableStore(spark, scratch_dir), TableStore(spark, scratch_dir)
+    second._numbered = lambda name, prefix: []  # a listing from before the first writer's commit
+    assert first.append("t", spark.range(3)) == 3
+    assert second.append("t", spark.range(2)) == 2
+    assert TableStore(spark, scratch_dir).read("t", spark.range(1).schema).count() == 5

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts however the input is split and restarted."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import compare_rows
+from landed import raw_row, write_landed
 from pitwall.plans import normalize, staging
 from pitwall.plans.analytics import points_with_sprints
 from pitwall.plans.ingest import ingested_rows
@@ -135,3 +137,42 @@ def test_watermarked_dedup_keeps_one_row_per_key_within_the_delay(spark, sf0001,
     got = S.read_file_sink(spark, sink)
     keys = got.select(*S.RAW_RESULT_KEY)
     assert keys.count() == keys.distinct().count() == ingested_rows(tables).select(*S.RAW_RESULT_KEY).distinct().count()
+
+
+def test_watermarked_dedup_passes_every_first_seen_row(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    days = [400, 0, 800, 0]  # extraction times far apart and out of order, the last file a repeat
+    for i, (name, day) in enumerate(zip(["Ana", "Bo", "Cy", "Bo"], days)):
+        row = raw_row(FirstName=name, extracted_at=dt.datetime(2023, 1, 1) + dt.timedelta(days=day))
+        schema = S.schemas.RAW_RESULTS
+        spark.createDataFrame([tuple(row.get(f) for f in schema.fieldNames())], schema).coalesce(1) \
+            .write.parquet(os.path.join(scratch_dir, f"f{i}"))
+        file = next(f for f in os.listdir(os.path.join(scratch_dir, f"f{i}")) if f.endswith(".parquet"))
+        os.link(os.path.join(scratch_dir, f"f{i}", file), os.path.join(inbox, f"session_results_raw_{i}.parquet"))
+    sink = os.path.join(scratch_dir, "out")
+    S.stream_watermarked_dedup(_stream(spark, inbox), sink, os.path.join(scratch_dir, "ck"))
+    assert sorted(r["FirstName"] for r in S.read_file_sink(spark, sink).collect()) == ["Ana", "Bo", "Cy"]
+
+
+@pytest.mark.parametrize("stop_after", ["staging", "constructor", "driver", "race_weekend", "session"])
+def test_a_stopped_micro_batch_is_completed_by_its_retry(spark, scratch_dir, stop_after):
+    rows = [raw_row(CountryCode="nan", Points=5.0), raw_row(round_number=2, Points=7.0)]
+    folder = write_landed(spark, os.path.join(scratch_dir, "in"), rows)
+    tables = LandedTables(spark, folder)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    load = S.StreamingLoad(spark, tables, store)
+    load.process(tables.raw.filter("round_number = 1"), 0)
+    commit = store.append_epoch
+
+    def commit_then_stop(name, epoch, df):
+        commit(name, epoch, df)
+        if name.endswith(stop_after):
+            raise InterruptedError(name)
+
+    store.append_epoch = commit_then_stop
+    with pytest.raises(InterruptedError):
+        load.process(tables.raw.filter("round_number = 2"), 1)
+    store.append_epoch = commit
+    load.process(tables.raw.filter("round_number = 2"), 1)
+    assert sorted(r["round_number"] for r in load.results().collect()) == [1, 2]
