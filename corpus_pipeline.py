@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import table, written
+from pitwall.llm.common import table
 from pitwall.llm.contamination import remove_leaks
 from pitwall.llm.lines import drop_shared_lines
 from pitwall.llm.near_duplicates import classify_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.quality_model import score_quality
+from pitwall.sources.store import written
 
 MIN_QUALITY = 0.3
 

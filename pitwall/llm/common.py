@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitwall.sources.store import fresh_root
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -22,17 +21,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` stored once under the session's shared folder, and read back.
-
-    A written table is computed once however many plans read it, survives the
-    loss of any executor, and gives adaptive execution its true size.
-    """
-    path = fresh_root(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def packed(docs: DataFrame) -> DataFrame:
     """Each row as one struct column ``doc``, so that no name of its columns can clash with an operator's own."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))

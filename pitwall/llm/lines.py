@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import WHITESPACE, ascii_lower, bind, packed, table, unpacked, written
+from pitwall.llm.common import WHITESPACE, ascii_lower, bind, packed, table, unpacked
+from pitwall.sources.store import written
 
 
 def _line_key(line: Column) -> Column:

@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import table, written
+from pitwall.llm.common import table
 from pitwall.llm.shingles import BASE, distinct_shingles, mix
+from pitwall.sources.store import written
 
 SLICE_ROWS = 500
 
 
 def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, n_texts: int, size: int) -> np.ndarray:
-    """One row of ``size`` registers per text, by ProbMinHash.
+    """One row of ``size`` registers (2,048 at most) per text, by ProbMinHash.
 
     Each shingle is a Poisson process whose rate is its weight; each of its
     arrivals falls into a random register, and a register keeps the shingle
@@ -25,12 +26,14 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, n_text
     weights are equal). A shingle is done once it is later than every register
     of its text, so most of them make very few arrivals.
     """
+    if size > 2048:
+        raise ValueError("registers are drawn with 11 bits, so there can be 2,048 at most")
     times = np.full(n_texts * size, np.inf)
     kept = np.zeros(n_texts * size, np.uint64)
     clock, arrival = np.zeros(len(hashes)), 0
     while len(hashes):
         arrival += 1
-        draw = mix(hashes + np.uint64(arrival) * BASE)
+        draw = mix(hashes + np.uint64(arrival * int(BASE) % (1 << 64)))
         clock = clock - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weights
         register = text * size + ((draw & np.uint64(2047)) * np.uint64(size) >> np.uint64(11)).astype(np.int64)
         np.minimum.at(times, register, clock)

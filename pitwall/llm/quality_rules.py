@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import WHITESPACE, bind, table, written
+from pitwall.llm.common import WHITESPACE, bind, table
+from pitwall.sources.store import written
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"

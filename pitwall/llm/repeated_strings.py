@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import packed, table, unpacked, written
+from pitwall.llm.common import packed, table, unpacked
 from pitwall.llm.shingles import BASE, INVERSE, mix, powers, window_minimum
+from pitwall.sources.store import written
 
 GRAM = 32
 SLICE_BYTES, BATCH_TEXTS = 4 << 20, 20_000

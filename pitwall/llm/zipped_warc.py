@@ -24,9 +24,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import table, written
+from pitwall.llm.common import table
 from pitwall.session import default_partitions
-from pitwall.sources.store import fresh_root
+from pitwall.sources.store import fresh_root, written
 
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 PAGE_URN = "urn:page:"
