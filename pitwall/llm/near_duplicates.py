@@ -120,7 +120,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
 
 
 def classify_duplicates(docs: DataFrame, words: int = 5, min_similarity: float = 0.8, bands: int = 25, rows: int = 5,
-                        hubs: int = 3) -> DataFrame:
+                        hubs: int = 8) -> DataFrame:
     """One row per row of ``docs``: doc_id and ``class_id``, the smallest doc_id of its class of near-duplicates.
 
     Two documents are linked if their sets of ``words``-word shingles have a
