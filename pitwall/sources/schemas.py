@@ -51,6 +51,9 @@ NATIONALITY_CODES = _schema(("country_code", S), ("country_name", S), ("iso_code
 
 SESSION_KINDS = _schema(("session_type_code", S), ("type_name", S), ("is_points_scoring", B))
 
+CIRCUIT_DETAILS = _schema(("circuit_name", S), ("length_km", DecimalType(5, 3)), ("turns", H), ("direction", S),
+                          ("type", S))
+
 LANDED = {
     "session_results_raw": RAW_RESULTS,
     "event_schedule": EVENT_SCHEDULE,
@@ -59,6 +62,7 @@ LANDED = {
     "circuit_catalog": CIRCUIT_CATALOG,
     "nationality_codes": NATIONALITY_CODES,
     "session_kinds": SESSION_KINDS,
+    "circuit_details": CIRCUIT_DETAILS,
 }
 
 STAGED_RESULTS = _schema(
