@@ -66,7 +66,14 @@ def _band_keys(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
         .mapInArrow(run, f"doc_id {id_type}, h1 long, h2 long, keys array<long>")
 
 
-def _candidates(texts: DataFrame, hubs: int) -> DataFrame:
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """(key, id, n): the texts of each bucket that holds at least two, and their number."""
+    members = written(texts.select("id", F.explode("keys").alias("key")), "band-members")
+    sizes = written(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "band-sizes")
+    return written(members.join(sizes, "key"), "shared-bands")
+
+
+def _pairs_with_hubs(shared: DataFrame, hubs: int) -> DataFrame:
     """Pairs (a, b) of texts to verify: in each bucket, every text with the bucket's most central ones.
 
     A text is central if many texts share its buckets, as the source of a
@@ -74,9 +81,6 @@ def _candidates(texts: DataFrame, hubs: int) -> DataFrame:
     members, not to their squares, and buckets of up to ``hubs`` + 1 texts are
     compared in full.
     """
-    members = written(texts.select("id", F.explode("keys").alias("key")), "band-members")
-    sizes = written(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "band-sizes")
-    shared = written(members.join(sizes, "key"), "shared-bands")
     centrality = written(shared.groupBy("id").agg(F.sum("n").alias("centrality")), "centrality")
     order = Window.partitionBy("key").orderBy(F.desc("centrality"), "id")
     central = written(shared.join(centrality, "id").withColumn("place", F.row_number().over(order))
@@ -85,6 +89,49 @@ def _candidates(texts: DataFrame, hubs: int) -> DataFrame:
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
+def _pairs_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame, hubs: int,
+                           min_similarity: float) -> DataFrame:
+    """The other pairs (a, b) that can be similar enough: texts of large buckets whose classes still differ.
+
+    The shingles of each text are put in one order for all texts: first those
+    that no other class has, then from rare to frequent. Two texts that are
+    similar enough have a shingle in common among the first few of both, and
+    enough shingles after it. So texts that only share a frequent passage form
+    no pairs, and no pair that could be a link is left out.
+    """
+    members = shared.filter(F.col("n") > hubs + 1).join(classes, "id", "left") \
+        .select("key", "id", F.coalesce("class_id", "id").alias("class_id"))
+    split = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low <> high")
+    open_texts = written(members.join(split, "key", "left_semi").select("id", "class_id").distinct(), "open-texts")
+    shingles = written(sets.join(open_texts, "id").select(
+        "id", "class_id", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle")), "open-shingles")
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("class_id").alias("low"),
+                                             F.max("class_id").alias("high")).filter("low <> high").select("shingle", "uses")
+    own = F.col("size") - F.size("common")
+    first = F.col("size") - F.ceil(F.col("size") * min_similarity - 1e-6) + 1
+    leading = written(
+        shingles.join(common, "shingle").groupBy("id", "text", "class_id", "size")
+        .agg(F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("common")).filter(first > own)
+        .select("id", "class_id", "size", own.alias("own"),
+                F.posexplode(F.slice("common", F.lit(1), (first - own).cast("int"))).alias("place", "entry"))
+        .select("id", "class_id", "size", F.col("entry.shingle").alias("shingle"),
+                (F.col("size") - F.col("own") - F.col("place")).alias("left")), "leading-shingles")
+    needed = (F.col("a.size") + F.col("b.size")) * (min_similarity / (1 + min_similarity)) - 1e-6
+    return leading.alias("a").join(leading.alias("b"), "shingle") \
+        .filter((F.col("a.id") < F.col("b.id")) & (F.col("a.class_id") != F.col("b.class_id"))
+                & (F.least("a.left", "b.left") >= needed)) \
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    both = F.size(F.array_intersect("s", "t"))
+    return pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a") \
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b") \
+        .filter(both >= min_similarity * (F.size("s") + F.size("t") - both)).select("a", "b")
+
+
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -127,8 +174,10 @@ def classify_duplicates(docs: DataFrame, words: int = 5, min_similarity: float =
     Jaccard similarity of at least ``min_similarity``, and classes are the
     connected groups. Candidates come from banded ProbMinHash signatures that
     weigh a shingle by its count; a pair at the limit shares a band with
-    probability 1 - (1 - 0.8^5)^25 = 0.99995. Every candidate is verified on
-    the full shingle sets.
+    probability 1 - (1 - 0.8^5)^25 = 0.99995. In each bucket, all texts are
+    compared with its ``hubs`` most central ones; where that leaves several
+    classes in a bucket, the pairs between them that their shingles allow
+    follow. Every candidate is verified on the full shingle sets.
 
     Equal texts are one text throughout, so a group of copies costs one row
     each. Texts without words, null ones included, form one class. A row
@@ -137,15 +186,17 @@ def classify_duplicates(docs: DataFrame, words: int = 5, min_similarity: float =
     keyed = written(_band_keys(docs, words, bands, rows), "band-keys")
     texts = written(keyed.filter(F.col("doc_id").isNotNull()).groupBy("h1", "h2")
                     .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "distinct-texts")
-    pairs = written(_candidates(texts, hubs), "candidate-pairs")
+    shared = _shared_bands(texts)
+    pairs = written(_pairs_with_hubs(shared, hubs), "candidate-pairs")
     wanted = written(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "candidate-ids")
     sets = written(_shingle_sets(docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
                                  .join(wanted, "id"), words), "shingle-sets")
-    both = F.size(F.array_intersect("s", "t"))
-    links = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a") \
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b") \
-        .filter(both >= min_similarity * (F.size("s") + F.size("t") - both)).select("a", "b")
+    links = written(_verified(pairs, sets, min_similarity), "similar-pairs")
     classes = connected_classes(links)
+    others = written(_pairs_between_classes(shared, classes, sets, hubs, min_similarity), "pairs-between-classes")
+    more = written(_verified(others, sets, min_similarity), "similar-pairs")
+    if not more.isEmpty():
+        classes = connected_classes(links.union(more))
     class_of = written(texts.select("h1", "h2", "id").join(classes, "id", "left")
                        .select("h1", "h2", F.coalesce("class_id", "id").alias("class_id")), "text-classes")
     return keyed.select("doc_id", "h1", "h2").join(class_of, ["h1", "h2"], "left") \

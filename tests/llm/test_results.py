@@ -167,9 +167,8 @@ def test_plans_place_every_piece_close_to_the_lower_bound():
 
 # --- similarity
 
-def test_near_duplicate_classes_match_all_pairs(spark, sf0001):
-    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
-
+def _classes_of_all_pairs(texts):
+    """Id to the smallest id of its class, by comparing every two texts that share a run of five words."""
     def runs(text):
         words = text.split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -189,8 +188,30 @@ def test_near_duplicate_classes_match_all_pairs(spark, sf0001):
         if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
+    return {i: root(i) for i in texts}
+
+
+def test_near_duplicate_classes_match_all_pairs(spark, sf0001):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     got = near_duplicates.run_classify_duplicates(spark, sf0001).collect()
-    assert {r["doc_id"]: r["class_id"] for r in got} == {i: root(i) for i in texts}
+    assert len(got) == len(texts)
+    assert {r["doc_id"]: r["class_id"] for r in got} == _classes_of_all_pairs(texts)
+
+
+def test_links_away_from_a_buckets_central_texts_are_found(spark):
+    draw = random.Random(5)
+    shared = [f"s{i}" for i in range(100)]  # invented texts: one passage, then words that only a few of them have
+    texts = {}
+    for i in range(0, 300, 2):
+        own = [f"w{i}x{j}" for j in range(draw.randint(20, 40))]
+        texts[i] = " ".join(shared + own)
+        if draw.random() < 0.5:
+            texts[i + 1] = " ".join(shared + own[:-draw.randint(1, 12)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    want = _classes_of_all_pairs(texts)
+    assert 100 < len(set(want.values())) < len(texts)
+    got = near_duplicates.classify_duplicates(docs, hubs=1).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == want
 
 
 def test_signatures_estimate_the_weighted_similarity():
