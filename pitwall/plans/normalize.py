@@ -178,20 +178,26 @@ def result_candidates(staged: DataFrame) -> DataFrame:
 
 
 def resolve_results(staged: DataFrame, lk: Lookups, sessions: DataFrame, drivers: DataFrame,
-                    constructors: DataFrame) -> DataFrame:
+                    constructors: DataFrame, latest: bool = False) -> DataFrame:
     """One winning staged row per (session, driver) among rows that resolve, with ids.
 
+    The earliest extraction wins, or the latest one if ``latest`` is set.
+
     Rows are first reduced to one per (driver, session, team) with a partial
     aggregate, so the join on team name sees few rows even for a hot session;
     then the constructor join drops teams that do not resolve, and the second
-    reduction picks the earliest extraction per (session, driver).
+    reduction picks the winner per (session, driver).
     """
     key = ["series_code", "season_year", "round_number", "session_type_code", "first_name", "last_name"]
-    order = [asc(c) for c in RESULT_ORDER]
-    per_team = first_per_key(result_candidates(staged), key + ["team_name"], order, RESULT_PAYLOAD)
+    candidates, order, payload = result_candidates(staged), RESULT_ORDER, RESULT_PAYLOAD
+    if latest:
+        candidates = candidates.withColumn("_age", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - extracted_at"))
+        order, payload = ["_age", *order], ["_age", *payload]
+    order = [asc(c) for c in order]
+    per_team = first_per_key(candidates, key + ["team_name"], order, payload)
     with_team = per_team.join(constructors.select(F.col("constructor_name").alias("team_name"), "constructor_id"),
                               "team_name")
-    winners = first_per_key(with_team, key, order, RESULT_PAYLOAD + ["constructor_id"])
+    winners = first_per_key(with_team, key, order, payload + ["constructor_id"])
     typed = winners.join(F.broadcast(session_type_ids(lk).select("session_type_code", "type_name")),
                          "session_type_code")
     ses = sessions.select("series_code", F.col("season_year").cast("int").alias("season_year"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.ingest import WEEKEND_KEY
-from pitwall.plans.normalize import loaded_warehouse
+from pitwall.plans.normalize import Lookups, NormalizedWarehouse, loaded_warehouse, resolve_results, staged_from
 from pitwall.plans.star import DATE_RANGE, dim_date
 from pitwall.sources.store import TableStore, fresh_root
 from pitwall.sources.tables import read_landed
@@ -91,6 +91,26 @@ def forecast_race_points(results: DataFrame, first_season: int = FORECAST_FROM)
                                         "points_scored", predicted.alias("predicted_points"))
 
 
+def official_results(wh: NormalizedWarehouse, lk: Lookups) -> DataFrame:
+    """Every stored result as its latest extraction has it, penalties and corrections included.
+
+    ``corrected`` tells whether the place, the outcome or the points differ
+    from the stored result, which keeps what the first extraction had.
+    """
+    latest = resolve_results(staged_from(wh), lk, wh.table("session"), wh.table("driver"), wh.table("constructor"), latest=True)
+    first = wh.table("session_result").select("session_id", "driver_id", *[
+        F.col(c).alias(f"_{c}") for c in ("finish_position", "outcome_status", "points_scored")])
+    points = F.coalesce("points_scored", F.lit(0).cast("decimal(5,2)"))
+    same = F.col("finish_position").eqNullSafe(F.col("_finish_position")) \
+        & F.col("outcome_status").eqNullSafe(F.col("_outcome_status")) & points.eqNullSafe(F.col("_points_scored"))
+    return latest.join(first, ["session_id", "driver_id"]).select(
+        "series_code", F.col("season_year").cast("smallint").alias("season_year"),
+        F.col("round_number").cast("smallint").alias("round_number"), "type_name", "first_name", "last_name",
+        F.col("team_name").alias("constructor_name"), F.col("grid_position").alias("start_position"), "finish_position",
+        "outcome_status", F.col("laps_completed").alias("total_laps_completed"), points.alias("points_scored"),
+        F.col("extracted_at").alias("official_as_of"), (~same).alias("corrected"))
+
+
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     store = TableStore(spark, fresh_root(spark, "seasons"))
     store.overwrite(name, df)
@@ -125,3 +145,9 @@ def run_load_driver_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_forecast_race_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _ = loaded_warehouse(spark, tables_dir)
     return forecast_race_points(wh.table("session_result"))
+
+
+def run_publish_official_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the official results as a table of their own and return it."""
+    wh, tables = loaded_warehouse(spark, tables_dir)
+    return _stored(spark, "official_result", official_results(wh, Lookups.of(tables)))

@@ -75,6 +75,29 @@ def test_seats_are_unbroken_runs(spark, sf0001, races):
     assert {tuple(r) for r in seasons.run_load_driver_seats(spark, sf0001).collect()} == want
 
 
+def test_official_results_follow_the_latest_extraction(spark, sf001):
+    wh, tables = normalize.loaded_warehouse(spark, sf001)
+    teams = {r["constructor_name"] for r in wh.table("constructor").collect()}
+    kinds = {r["session_type_code"]: r["type_name"] for r in tables.session_kinds.collect()}
+    driver = ("first_name", "last_name")
+    versions = defaultdict(list)
+    for r in normalize.result_candidates(normalize.staged_from(wh)).collect():
+        if r["team_name"] in teams:
+            key = (*(r[k] for k in WEEKEND), kinds[r["session_type_code"]], *(r[k] for k in driver))
+            versions[key].append((r["extracted_at"], r["finish_position"], r["outcome_status"], r["points_scored"] or Decimal(0)))
+    stored = {tuple(r[k] for k in (*WEEKEND, "type_name", *driver)): (r["finish_position"], r["outcome_status"], r["points_scored"])
+              for r in wh.table("session_result").collect()}
+    got = seasons.run_publish_official_results(spark, sf001).collect()
+    assert len(got) == len(stored)
+    for r in got:
+        key = tuple(r[k] for k in (*WEEKEND, "type_name", *driver))
+        official = (r["finish_position"], r["outcome_status"], r["points_scored"])
+        assert r["official_as_of"] == max(v[0] for v in versions[key])
+        assert (r["official_as_of"], *official) in versions[key]
+        assert r["corrected"] == (official != stored[key])
+    assert any(r["corrected"] for r in got)
+
+
 def test_forecasts_beat_the_last_five_and_ignore_later_results(spark, data_root):
     wh, _ = normalize.loaded_warehouse(spark, f"{data_root}/sf0.01")
     results = wh.table("session_result")
