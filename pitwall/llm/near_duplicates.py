@@ -195,10 +195,15 @@ def classify_duplicates(docs: DataFrame, words: int = 5, min_similarity: float =
     classes = connected_classes(links)
     others = written(_pairs_between_classes(shared, classes, sets, hubs, min_similarity), "pairs-between-classes")
     more = written(_verified(others, sets, min_similarity), "similar-pairs")
-    if not more.isEmpty():
-        classes = connected_classes(links.union(more))
-    class_of = written(texts.select("h1", "h2", "id").join(classes, "id", "left")
-                       .select("h1", "h2", F.coalesce("class_id", "id").alias("class_id")), "text-classes")
+    named = texts.select("h1", "h2", "id").join(classes, "id", "left") \
+        .select("h1", "h2", F.coalesce("class_id", "id").alias("class_id"))
+    if not more.isEmpty():  # these links join whole classes, so only the classes' ids take part
+        for end in ("a", "b"):
+            more = more.join(classes.withColumnRenamed("id", end), end, "left") \
+                .withColumn(end, F.coalesce("class_id", end)).drop("class_id")
+        merged = connected_classes(more).select(F.col("id").alias("class_id"), F.col("class_id").alias("merged"))
+        named = named.join(merged, "class_id", "left").select("h1", "h2", F.coalesce("merged", "class_id").alias("class_id"))
+    class_of = written(named, "text-classes")
     return keyed.select("doc_id", "h1", "h2").join(class_of, ["h1", "h2"], "left") \
         .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
