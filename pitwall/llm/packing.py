@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -26,16 +27,33 @@ from pitwall.sources.store import written
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space (as SPLIT has it) in runs that are encoded apart: the search for SPLIT fails on runs of a million.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 #: Rows of equal length are ranked in this many independent parts at least.
 RANK_PARTS = 64
 
 
 # --- tokens
 
-def load_encoder(ranks_file: bytes) -> tiktoken.Encoding:
+def load_encoder(ranks_file: bytes) -> Callable[[str], list[int]]:
     """A byte-level BPE encoder from a rank file; the end-of-text marker takes the id after the last rank."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    special = {END_OF_TEXT: len(ranks)}
+    encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    blanks: list[tiktoken.Encoding] = []  # made when the first long run comes
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            if not blanks:
+                blanks.append(tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens=special))
+            # SPLIT leaves the last blank to the word after it, if there is one.
+            end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+            ids += encoder.encode(text[at:run.start()], allowed_special="all") + blanks[0].encode(text[run.start():end])
+            at = end
+        return ids + encoder.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -59,12 +77,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, with_ids: bool
     names = ["row", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks_file.value)
+        encode = load_encoder(ranks_file.value)
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
                 rows = []
                 for row, text in enumerate(batch.column("text").to_pylist()):
-                    ids = np.array([*encoder.encode(text or "", allowed_special="all"), 0], dtype="<u4")
+                    ids = np.array([*encode(text or ""), 0], dtype="<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                         part = ids[start:start + length]
                         rows.append((row, piece, start, length, crc32(part.tobytes()), part.astype("i4"))[:len(names)])

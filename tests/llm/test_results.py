@@ -152,6 +152,16 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
         assert at <= 128
 
 
+def test_very_long_runs_of_white_space_are_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        encode = packing.load_encoder(ranks.read())
+    for text in ("a" + " " * 1_200_000 + "b c", "\n" * 1_200_000, " \n" * 600_000 + "12", "x" + "\u3000" * 100_001 + "\x1cy",
+                 "a" + " " * 1_200_000 + "<|endoftext|>" + "\t" * 100_000 + "!"):
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_place_every_piece_close_to_the_lower_bound():
     rng = random.Random(5)
     histogram = collections.Counter(min(2048, int(rng.lognormvariate(6, 1)) + 1) for _ in range(20_000))
