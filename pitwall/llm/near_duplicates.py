@@ -1,4 +1,4 @@
-"""Near-duplicate documents: weighted signatures, banding, exact verification and connected classes."""
+"""Near-duplicate documents: signatures, banding, exact verification and connected classes."""
 
 from __future__ import annotations
 
@@ -49,12 +49,13 @@ def _band_keys(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, SLICE_ROWS) for i in range(0, whole.num_rows, SLICE_ROWS)):
-                shingles = distinct_shingles([t or "" for t in batch.column("text").to_pylist()], words)
-                signature = signatures(*shingles, batch.num_rows, bands * rows).reshape(batch.num_rows, bands, rows)
+                hashes, text, _ = distinct_shingles([t or "" for t in batch.column("text").to_pylist()], words)
+                signature = signatures(hashes, text, np.ones(len(hashes)), batch.num_rows, bands * rows) \
+                    .reshape(batch.num_rows, bands, rows)
                 keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (batch.num_rows, bands))
                 for row in range(rows):
                     keys = mix(keys * BASE + signature[:, :, row])
-                filled = np.bincount(shingles[1], minlength=batch.num_rows) > 0
+                filled = np.bincount(text, minlength=batch.num_rows) > 0
                 lists = [k if f else [] for k, f in zip(keys.view(np.int64), filled)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "h1", "h2")),
                                                   pa.array(lists, pa.list_(pa.int64()))],
@@ -172,9 +173,10 @@ def classify_duplicates(docs: DataFrame, words: int = 5, min_similarity: float =
 
     Two documents are linked if their sets of ``words``-word shingles have a
     Jaccard similarity of at least ``min_similarity``, and classes are the
-    connected groups. Candidates come from banded ProbMinHash signatures that
-    weigh a shingle by its count; a pair at the limit shares a band with
-    probability 1 - (1 - 0.8^5)^25 = 0.99995. In each bucket, all texts are
+    connected groups. Candidates come from banded ProbMinHash signatures in
+    which all shingles of a text weigh the same, however often it repeats
+    them; a pair at the limit shares a band with probability
+    1 - (1 - 0.8^5)^25 = 0.99995. In each bucket, all texts are
     compared with its ``hubs`` most central ones; where that leaves several
     classes in a bucket, the pairs between them that their shingles allow
     follow. Every candidate is verified on the full shingle sets.

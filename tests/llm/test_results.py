@@ -224,6 +224,16 @@ def test_links_away_from_a_buckets_central_texts_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == want
 
 
+def test_texts_that_repeat_a_line_unequally_often_are_linked(spark):
+    texts = {}
+    for i in range(0, 20, 2):  # invented texts
+        own, line = " ".join(f"w{i}x{j}" for j in range(200)), " ".join(f"l{i}x{j}" for j in range(10))
+        texts |= {i: f"{own} {line}", i + 1: " ".join([own] + [line] * 200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = near_duplicates.classify_duplicates(docs).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in texts} == _classes_of_all_pairs(texts)
+
+
 def test_signatures_estimate_the_weighted_similarity():
     a, b = np.arange(300, dtype=np.uint64), np.arange(60, 360, dtype=np.uint64)
     hashes = shingles.mix(np.concatenate([a, b]))
