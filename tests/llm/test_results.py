@@ -260,6 +260,24 @@ def test_edited_passages_are_found_and_unique_text_is_not(spark):
     assert all((r["start"], r["end"]) == (100, 219) for r in got)
 
 
+def test_passages_are_found_whose_parts_are_stock_phrases_elsewhere(spark):
+    rng = random.Random(12)
+    new = itertools.count()
+    fill = lambda n: [f"w{next(new)}" for _ in range(n)]  # invented words, none of them twice
+    texts = {i: fill(200) for i in range(100)}
+    for k in range(10):
+        passage = fill(rng.randint(50, 70))
+        for doc_id in (40 + k, 50 + k):
+            texts[doc_id][80:80] = passage
+        for at in range(0, len(passage) - 5):  # every run of six words stands in a lower and in a higher id, too
+            for doc_id in (k, 90 + k):
+                texts[doc_id] += passage[at:at + 6] + fill(12)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = passages.find_passages(docs).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in got} == {p for k in range(10) for p in ((40 + k, 50 + k), (50 + k, 40 + k))}
+    assert all(r["start"] == r["other_start"] == 80 and r["end"] == r["other_end"] >= 130 for r in got)
+
+
 def test_chains_ascend_in_both_texts():
     chains = passages.chain([(0, 0), (10, 10), (20, 20), (12, 2), (300, 300)])
     assert sorted(map(len, chains)) == [1, 1, 3]
