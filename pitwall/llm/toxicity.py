@@ -62,6 +62,44 @@ def _telling(terms: np.ndarray, positive: np.ndarray, labels: np.ndarray, n_buck
     return np.abs(in1 / n1 - in0 / n0) > min_deviation * np.maximum(deviation, 1e-12)
 
 
+def _telling_together(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, n_buckets: int,
+                      min_deviation: float = 7.0, min_texts: int = 20, tile: int = 1024) -> np.ndarray:
+    """Per bucket, whether another term is clearly more often beside it in one class than in the other.
+
+    Compared are the shares among the texts with the one term that hold the
+    other, too. There are many pairs, so they have to differ by more standard
+    deviations than single terms. Terms too rare for that are left out.
+    """
+    positive = labels == 1
+    ratio = (~positive).sum() / positive.sum()
+    in1, in0 = (np.bincount(terms[positive[rows] == value], minlength=n_buckets) for value in (True, False))
+    used = np.flatnonzero((in1 + in0 >= min_texts) & (np.maximum(in1 * ratio, in0 / ratio) >= min_deviation ** 2))
+    column = np.full(n_buckets, -1)
+    column[used] = np.arange(len(used))
+    present, holds = column[terms] >= 0, np.zeros((len(labels), len(used)), bool)
+    holds[rows[present], column[terms[present]]] = True
+    classes, counts = (holds[positive], holds[~positive]), (in1[used], in0[used])
+    telling = np.zeros(len(used), bool)
+
+    def differ(both1: np.ndarray, both0: np.ndarray, given: slice) -> np.ndarray:
+        n1, n0 = (np.maximum(n[given], 1)[:, None] for n in counts)
+        share = (both1 + both0) / (n1 + n0)
+        deviation = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
+        return (np.abs(both1 / n1 - both0 / n0) > min_deviation * deviation) & (np.minimum(n1, n0) >= 5)
+
+    for i in range(0, len(used), tile):
+        one = slice(i, i + tile)
+        left = [c[:, one].astype(np.float32).T for c in classes]
+        for j in range(i, len(used), tile):
+            other = slice(j, j + tile)
+            both = [a @ c[:, other].astype(np.float32) for a, c in zip(left, classes)]
+            telling[other] |= differ(*both, one).any(0)
+            telling[one] |= differ(*(b.T for b in both), other).any(0)
+    wanted = np.zeros(n_buckets, bool)
+    wanted[used[telling]] = True
+    return wanted
+
+
 @dataclass
 class FactorizationMachine:
     """score = sigmoid(bias + sum of term weights + sum over term pairs of the product of their factors)."""
@@ -84,14 +122,15 @@ class FactorizationMachine:
             steps: int = 80, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
         """Minimise the class-balanced log loss over all texts by Adam, from a fixed seed.
 
-        Only terms that are clearly more frequent in one class get a weight; all others stay at zero.
+        Terms get a weight and factors if they are clearly more frequent in one class, alone or beside
+        another term; all others stay at zero.
         """
         y = np.asarray(list(labels), dtype=float)
         if len(set(y)) < 2:
             share = min(max(y.mean() if len(y) else 0.0, 0.01), 0.99)
             return cls(float(np.log(share / (1 - share))), np.zeros(n_buckets), np.zeros((n_factors, n_buckets)))
         every, rows = _rows(term_lists)
-        telling = _telling(every, y[rows] == 1, y, n_buckets)[every]
+        telling = (_telling(every, y[rows] == 1, y, n_buckets) | _telling_together(every, rows, y, n_buckets))[every]
         rows, (used, terms) = rows[telling], np.unique(every[telling], return_inverse=True)
         balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
         generator = np.random.default_rng(seed)

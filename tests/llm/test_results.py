@@ -286,6 +286,19 @@ def test_chains_ascend_in_both_texts():
 
 # --- models
 
+def test_terms_that_are_toxic_only_together_are_learnt():
+    rng, hasher = random.Random(4), toxicity.TermHasher(1 << 16)
+
+    def text(toxic, together):  # made up for the test; both words are as common in clean texts as in toxic ones
+        words = ["".join(rng.choices("abcdefgh", k=2)) for _ in range(30)]
+        return hasher.terms(" ".join(words + (["zug", "ort"] if together else ["zank"] if toxic else [rng.choice(["zug", "ort"])])))
+
+    labels = [i % 2 for i in range(1500)]
+    machine = toxicity.FactorizationMachine.fit([text(y, y and rng.random() < 0.5) for y in labels], labels, 1 << 16)
+    assert (machine.score([text(1, True) for _ in range(200)]) > 0.5).mean() > 0.95
+    assert (machine.score([text(0, False) for _ in range(200)]) < 0.5).mean() > 0.95
+
+
 @pytest.mark.parametrize("run, label, least", [(quality_model.run_score_quality, "quality", 0.95),
                                                (toxicity.run_score_toxicity, "toxic", 0.9)])
 def test_scores_rank_held_out_documents(spark, data_root, run, label, least):
