@@ -45,7 +45,10 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, n_text
 
 
 def _band_keys(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, a 128-bit hash of the text, and one key per band of its signature (none for a text without words)."""
+    """doc_id, a 128-bit hash of the text, and one key per band of its signature.
+
+    All texts without words have the same hash (0) and no keys.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, SLICE_ROWS) for i in range(0, whole.num_rows, SLICE_ROWS)):
@@ -57,7 +60,8 @@ def _band_keys(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                     keys = mix(keys * BASE + signature[:, :, row])
                 filled = np.bincount(text, minlength=batch.num_rows) > 0
                 lists = [k if f else [] for k, f in zip(keys.view(np.int64), filled)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "h1", "h2")),
+                text_hash = [pa.array(np.where(filled, batch.column(c).to_numpy(), 0)) for c in ("h1", "h2")]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *text_hash,
                                                   pa.array(lists, pa.list_(pa.int64()))],
                                                  names=["doc_id", "h1", "h2", "keys"])
 

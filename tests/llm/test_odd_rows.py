@@ -67,6 +67,11 @@ def test_passages_and_packing_take_odd_rows(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_without_words_are_one_class(docs):
+    got = near_duplicates.classify_duplicates(docs.filter("doc_id in (1, 2, 3, 8)")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {1: 1, 2: 2, 3: 2, 8: 2}
+
+
 def test_archives_take_odd_rows(spark):
     pages = spark.createDataFrame([(3, "http://a/ä b\n", "x"), (1, None, "x"), (2, "u", None), (None, "u", "x"), (4, "u", "")],
                                   "page_id long, url string, html string")
