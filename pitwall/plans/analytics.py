@@ -222,14 +222,17 @@ def engine_points_by_season(session_result: DataFrame, engines: DataFrame) -> Da
 
 
 def value_tier_changes(driver_value: DataFrame) -> DataFrame:
-    """Drivers whose tier or points per million moved from the previous season of a series."""
+    """Drivers whose tier or points per million moved from the previous season of a series.
+
+    The two ratios hold up to 9,999.99; a larger one is NULL here, and exact in ``driver_value``.
+    """
     prev = driver_value.select("driver_name", "series_code",
                                (F.col("season_year") + 1).cast("smallint").alias("season_year"),
                                F.col("value_tier").alias("previous_tier"),
-                               F.col("points_per_million").alias("previous_ppm"))
+                               F.col("points_per_million").try_cast("decimal(6,2)").alias("previous_ppm"))
     return driver_value.join(prev, ["driver_name", "series_code", "season_year"]).select(
         "driver_name", "series_code", "season_year", "previous_tier", F.col("value_tier").alias("tier"),
-        "previous_ppm", F.col("points_per_million").alias("ppm"),
+        "previous_ppm", F.col("points_per_million").try_cast("decimal(6,2)").alias("ppm"),
         (F.col("previous_tier") != F.col("value_tier")).alias("changed"))
 
 

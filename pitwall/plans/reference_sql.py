@@ -165,7 +165,7 @@ CHAIN: list[tuple[str, str]] = [
                a.wins, a.podiums, a.dnfs,
                {_round_div('a.delta * 100', 'a.deltas', 'DECIMAL(4,2)')} AS avg_position_change,
                p.current_price,
-               {_round_div(_cents('a.total_points') + ' * 100', _cents('p.current_price'), 'DECIMAL(6,2)')} AS points_per_million,
+               {_round_div(_cents('a.total_points') + ' * 100', _cents('p.current_price'), 'DECIMAL(17,2)')} AS points_per_million,
                CASE WHEN p.current_price IS NULL OR p.current_price = 0 THEN 'No price'
                     WHEN a.total_points > 20 * p.current_price THEN 'Undervalued'
                     WHEN a.total_points > 10 * p.current_price THEN 'Fair value'

@@ -44,7 +44,7 @@ def driver_value(session_result: DataFrame, prices: DataFrame) -> DataFrame:
         F.when(F.col("_deltas") > 0, F.col("_delta").cast("decimal(20,2)") / F.col("_deltas"))
         .cast("decimal(4,2)").alias("avg_position_change"),
         "current_price",
-        R.guarded_ratio("total_points", "current_price").alias("points_per_million"),
+        R.guarded_ratio("total_points", "current_price", 17).alias("points_per_million"),
         R.value_tier("total_points", "current_price").alias("value_tier"))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from landed import raw_row, write_landed
 from pitwall.plans import analytics, reports, star, views
+from pitwall.sources import schemas
 
 
 def _race(driver, rnd, code, grid, finish, status, points):
@@ -48,6 +49,19 @@ def test_driver_value(spark, golden):
         (Decimal("-0.50"), None, None, "No price")
 
 
+def test_points_per_million_of_a_very_cheap_driver(spark):
+    rows = [{"driver_id": 1, "first_name": "Ana", "last_name": "Alpha", "series_code": "AWC", "season_year": year,
+             "round_number": n, "type_name": "race", "points_scored": Decimal(25)} for year in (2024, 2025) for n in range(12)]
+    results = spark.createDataFrame([tuple(r.get(f) for f in schemas.SESSION_RESULT.fieldNames()) for r in rows],
+                                    schemas.SESSION_RESULT)
+    prices = spark.createDataFrame([("Ana", "Alpha", None, Decimal("0.01"))], schemas.PRICE_CHANGES)
+    value = views.driver_value(results, prices)
+    assert value.schema["points_per_million"].dataType.simpleString() == "decimal(17,2)"
+    assert [r.points_per_million for r in value.collect()] == [Decimal("30000.00")] * 2
+    change, = analytics.value_tier_changes(value).collect()
+    assert (change.season_year, change.ppm, change.changed) == (2025, None, False)
+
+
 def test_recent_form(spark, golden):
     rows = views.run_driver_recent_form(spark, golden).collect()
     got = sorted((r.driver_name, r.round_number, r.cumulative_season_points, r.rolling_5_race_avg) for r in rows)

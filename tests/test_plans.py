@@ -39,7 +39,8 @@ def test_only_team_name_normalisation_uses_python_and_it_is_vectorised(spark, sf
 
 def test_library_avoids_driver_side_data_and_cross_joins():
     offenders = []
-    for folder, _, files in os.walk(LIBRARY):
+    for folder, inner, files in os.walk(LIBRARY):
+        inner[:] = [d for d in inner if d != "llm"]  # has its own test of the same kind
         for name in files:
             if not name.endswith(".py") or name == "reference_sql.py":
                 continue
