@@ -28,7 +28,8 @@ from pitwall.sources.store import written
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: White space (as SPLIT has it) in runs that are encoded apart: the search for SPLIT fails on runs of a million.
-LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+#: A run is only tried from its first character, so the search takes time in proportion to the text.
+LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 #: Rows of equal length are ranked in this many independent parts at least.
 RANK_PARTS = 64
 
