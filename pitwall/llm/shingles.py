@@ -35,13 +35,19 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:n + width - 1])
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each white-space separated word, and the number of the text it stands in."""
+def word_hashes(texts: Sequence[str], apart: np.ndarray = SPACE,
+                folded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and the number of the text it stands in.
+
+    Words are what lies between the bytes that ``apart`` marks, ASCII white
+    space by default. ``folded`` maps each byte to the one hashed for it.
+    """
     parts = [text.encode("utf-8", "replace") for text in texts]
     data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]])))
+    data = data if folded is None else folded[data]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], apart[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     # Prefix sums of byte * BASE^place; a word's share, shifted back to place 0, depends on its bytes only.
     sums = np.zeros(len(data) + 1, np.uint64)
