@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -41,6 +42,17 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ensure_exact_unions(spark: SparkSession) -> None:
+    """Have Spark deal rows out anew between a union and a grouping or join by key.
+
+    Spark 4.1 takes the parts of a union for one partitioning if all are
+    partitioned by the key. Adaptive execution may coalesce them differently,
+    and rows of one key then end up in two groups.
+    """
+    if spark.conf.get("spark.sql.unionOutputPartitioning", "true") != "false":
+        spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

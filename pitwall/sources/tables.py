@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import ensure_utc
+from pitwall.session import ensure_exact_unions, ensure_utc
 from pitwall.sources import schemas
 
 
@@ -53,6 +53,7 @@ class LandedTables:
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
+        ensure_exact_unions(self.spark)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
