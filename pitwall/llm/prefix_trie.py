@@ -28,6 +28,7 @@ from pitwall.sources.store import written
 SKETCH_ROWS, MOST_CELLS = 3, 1 << 24
 #: Ids of conversations that end at one node are joined in lists of this length at most.
 IDS_PER_LIST = 4096
+MOST_FREQUENT = 5000
 NODE = ["depth", "d1", "d2"]
 RESULT = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
 
@@ -177,12 +178,25 @@ def _end_digests(open_: DataFrame) -> DataFrame:
         .mapInArrow(run, "depth long, d1 long, d2 long, ends_sha256 string")
 
 
+def _with_owners(open_: DataFrame) -> DataFrame:
+    """The prefixes with the smallest id among the conversations that share them.
+
+    Nodes with more than one in ``MOST_FREQUENT`` of all members are few, so
+    their owners are broadcast and their members stay where they are.
+    """
+    owners = written(open_.groupBy(*NODE).agg(F.min("conv_id").alias("owner"), F.count(F.lit(1)).alias("members")), "trie-owners")
+    limit = owners.select(F.sum("members") / MOST_FREQUENT).scalar()
+    frequent = F.broadcast(owners.filter(F.col("members") > limit).drop("members"))
+    known = open_.join(frequent, NODE, "left")
+    rest = known.filter("owner IS NULL").drop("owner").join(owners.drop("members"), NODE)
+    return known.filter("owner IS NOT NULL").unionByName(rest)
+
+
 def _shared_nodes(open_: DataFrame) -> DataFrame:
     """The nodes of all prefixes that may be shared, grouped exactly."""
-    owners = open_.groupBy(*NODE).agg(F.min("conv_id").alias("owner"))
     # The deepest node of a conversation that another one owns is the node it hangs from.
     foreign = F.when(F.col("owner") != F.col("conv_id"), F.struct("depth", "owner", "chars_to"))
-    convs = written(open_.join(owners, NODE).groupBy("conv_id").agg(
+    convs = written(_with_owners(open_).groupBy("conv_id").agg(
         F.max("n_turns").alias("n_turns"), F.max("all_chars").alias("all_chars"), F.max(foreign).alias("hangs")), "trie-paths")
     branches = convs.filter("hangs.depth < n_turns").groupBy(F.col("hangs.owner").alias("conv_id"), F.col("hangs.depth").alias("depth")) \
         .agg(F.count(F.lit(1)).alias("n_branches"))
