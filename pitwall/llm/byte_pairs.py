@@ -25,6 +25,8 @@ from pitwall.llm.packing import LONG_BLANK, SPLIT
 from pitwall.sources.store import written
 
 CHUNK_CHARS, OVERLAP_CHARS = 60_000, 2_000
+#: Rows whose ids are Python objects at the same time.
+SLICE_ROWS = 200
 PRE_TOKEN = regex.compile(SPLIT)
 #: Places that always lie between two pre-tokens, whatever stands before or after.
 ALWAYS_APART = regex.compile(r"(?<=\S)(?=\s)|(?<=[\p{L}\p{N}])(?=\p{P})")
@@ -125,7 +127,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(ranks_file.value).items()}
-        for batch in batches:
+        for batch in (whole.slice(i, SLICE_ROWS) for whole in batches for i in range(0, whole.num_rows, SLICE_ROWS)):
             texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.binary())],
                                              names=[*names, "decoded"])
