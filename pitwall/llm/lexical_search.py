@@ -134,9 +134,12 @@ class Shard:
         """The ``k`` documents of highest score, ``least`` or more, and their scores; of equal ones the first."""
         docs, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         low, high = np.array([0]), np.array([self.n_docs])
-        peaks = self.maxima(terms, low, high)
-        bound, split = self._bounds(peaks)
-        while len(low):
+        bound, split = self._bounds(self.maxima(terms, low, high))
+        while True:
+            reach = bound >= least
+            low, high, bound, split = low[reach], high[reach], bound[reach], split[reach]
+            if not len(low):
+                break
             chosen = np.argsort(-bound, kind="stable")[:BATCH] if len(low) > BATCH else np.arange(len(low))
             rest = np.ones(len(low), bool)
             rest[chosen] = False
@@ -153,8 +156,6 @@ class Shard:
             new_bound, new_split = self._bounds(self.maxima(terms, new_low, new_high))
             low, high = np.concatenate([low[rest], new_low]), np.concatenate([high[rest], new_high])
             bound, split = np.concatenate([bound[rest], new_bound]), np.concatenate([split[rest], new_split])
-            open_ = bound >= least
-            low, high, bound, split = low[open_], high[open_], bound[open_], split[open_]
         good = scores >= least
         return docs[good], scores[good]
 
