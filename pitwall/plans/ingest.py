@@ -8,14 +8,15 @@ append is one partitioned write with no shuffle of the result rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions import racing as R
 from pitwall.sources import schemas
 from pitwall.sources.store import TableStore, fresh_root
-from pitwall.sources.tables import LandedTables
+from pitwall.sources.tables import LandedTables, read_files
 
 # The session codes the source is asked for on every weekend, in weekend order.
 SESSION_CODES = ("FP1", "FP2", "FP3", "Q", "SS", "S", "R")
@@ -87,6 +88,30 @@ def ingest(spark: SparkSession, tables: LandedTables, store: TableStore,
     return {"rows": rows}
 
 
+def as_extracted(rows: DataFrame) -> DataFrame:
+    """Delivered rows as the extractor would have written them: missing text is ``'nan'``, NaN numbers are NULL."""
+    def value(field):
+        kind = field.dataType.typeName()
+        if kind == "string":
+            return F.coalesce(F.col(field.name), F.lit(R.MISSING_TEXT)).alias(field.name)
+        return R.nan_to_null(field.name).alias(field.name) if kind == "double" else F.col(field.name)
+    return rows.select(*[value(f) for f in rows.schema])
+
+
+def ingest_text_deliveries(spark: SparkSession, deliveries: Mapping[str, str], schedule: DataFrame,
+                           store: TableStore) -> int:
+    """Land the work-list rows of text deliveries, given as format (``csv`` or ``json``) to path; returns their number.
+
+    All formats are read with the same declared types and appended as one
+    batch, so it does not matter which rows came in which format.
+    """
+    delivered = None
+    for fmt, path in deliveries.items():
+        part = as_extracted(read_files(spark, path, "session_results_raw", fmt))
+        delivered = part if delivered is None else delivered.unionByName(part)
+    return append_raw(store, select_work_list_rows(delivered, session_work_list(schedule)))
+
+
 def run_session_work_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_work_list(LandedTables(spark, tables_dir).schedule)
 

@@ -11,20 +11,31 @@ from pitwall.sources import schemas
 
 
 # Landed file formats and the reader options each needs; the schema is always declared.
+# In CSV, a field with nothing in it is missing and a quoted "" is an empty text. Quotes inside quotes are
+# doubled, backslashes mean themselves, and quoted text may run over several lines. The reader puts nullValue
+# in place of a field with nothing in it, so it has to be a text that no delivery holds.
 FORMATS = {
     "parquet": {},
-    "json": {},
-    "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "lineSep": "\n",
+            "quote": '"', "escape": '"', "nullValue": "\x00missing\x00", "emptyValue": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 
 
-def read_landed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One landed table, ``<folder>/<name>.<fmt>``, read with its declared schema (nothing inferred).
+def read_files(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
+    """Files of the landed table ``name`` at ``path``, read with its declared schema (nothing inferred).
 
-    CSV cannot tell an empty text from a missing one; both read as NULL there.
+    A text or CSV record that does not fit the schema fails the read. A CSV
+    file is one task's work, because a line break may lie inside quotes, so
+    large deliveries should come in many files.
     """
-    reader = spark.read.schema(schemas.LANDED[name]).format(fmt).options(**FORMATS[fmt])
-    return reader.load(f"{folder.rstrip('/')}/{name}.{fmt}")
+    return spark.read.schema(schemas.LANDED[name]).format(fmt).options(**FORMATS[fmt]).load(path)
+
+
+def read_landed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One landed table, ``<folder>/<name>.<fmt>``."""
+    return read_files(spark, f"{folder.rstrip('/')}/{name}.{fmt}", name, fmt)
 
 
 def landed_state(spark: SparkSession, folder: str) -> tuple:
