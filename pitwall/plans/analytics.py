@@ -272,8 +272,8 @@ def position_gain_leaders(driver_value: DataFrame, min_races: int = 5, top: int
         *SEASON_KEY, "rank", "driver_name", "avg_position_change", "races_run")
 
 
-def price_at_race(session_result: DataFrame, sessions: DataFrame, prices: DataFrame) -> DataFrame:
-    """The price in effect at each race's start, and points per million at that price.
+def priced_races(session_result: DataFrame, sessions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every race row with the race's start and the driver's price in effect then, NULL if there is none.
 
     An as-of lookup per driver name: the dated price moment with the latest
     time at or before the race start (a price at the very start instant
@@ -284,9 +284,13 @@ def price_at_race(session_result: DataFrame, sessions: DataFrame, prices: DataFr
     name = ["first_name", "last_name"]
     moments = dated_prices(prices).withColumn("effective_from", F.col("effective_from").cast("timestamp"))
     left = races.select(*name, "series_code", "season_year", "round_number", "start_datetime", "points_scored")
-    priced = last_value_asof(left, moments, name, "start_datetime", "effective_from", "price", "price")
-    return priced.select(
-        "series_code", "season_year", "round_number", R.full_name(*name).alias("driver_name"),
+    return last_value_asof(left, moments, name, "start_datetime", "effective_from", "price", "price")
+
+
+def price_at_race(session_result: DataFrame, sessions: DataFrame, prices: DataFrame) -> DataFrame:
+    """The price in effect at each race's start, and points per million at that price."""
+    return priced_races(session_result, sessions, prices).select(
+        "series_code", "season_year", "round_number", R.full_name("first_name", "last_name").alias("driver_name"),
         "start_datetime", "price", "points_scored",
         R.guarded_ratio("points_scored", "price", precision=8).alias("points_per_million"))
 

@@ -251,14 +251,26 @@ def rejected_results(staged: DataFrame, lk: Lookups, sessions: DataFrame, driver
 
 
 class NormalizedWarehouse:
-    """The seven normalized tables in a table store, loaded insert-only."""
+    """The seven normalized tables in a table store, loaded insert-only.
 
-    def __init__(self, store: TableStore):
+    A warehouse with a ``base`` is a copy of it: tables that it has not
+    replaced are read from the base, which stays as it is.
+    """
+
+    def __init__(self, store: TableStore, base: NormalizedWarehouse | None = None):
         self.store = store
+        self.base = base
 
     def table(self, name: str) -> DataFrame:
+        if self.base is not None and not self.store.exists(f"normalized/{name}"):
+            return self.base.table(name)
         return self.store.read(f"normalized/{name}", schemas.NORMALIZED[name])
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the new version of a table and return it as written."""
+        self.store.overwrite(f"normalized/{name}", rows.select(*schemas.NORMALIZED[name].fieldNames()))
+        return self.table(name)
+
     def _append(self, name: str, rows: DataFrame) -> int:
         return self.store.append(f"normalized/{name}", rows)
 

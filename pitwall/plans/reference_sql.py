@@ -822,3 +822,32 @@ QUERIES.update({
                    WHERE session_type_code = 'S' GROUP BY 1, 2, 3) x
           ON x.series_code = w.series_code AND x.season_year = w.season_year AND x.round_number = w.round_number""",
 })
+
+QUERIES.update({
+    "complete_star_schema": """
+        SELECT r.series_code, r.season_year, r.round_number, r.type_name AS session_type, r.first_name, r.last_name,
+               w.sprints > 0 AS is_sprint_weekend, c.circuit_name, d.length_km, d.turns, d.direction, d.type,
+               (SELECT first(finish_position ORDER BY extracted_at, finish_position NULLS LAST) FROM staged s
+                WHERE s.series_code = r.series_code AND s.season_year = r.season_year AND s.round_number = r.round_number
+                  AND s.first_name = r.first_name AND s.last_name = r.last_name
+                  AND s.session_type_code = CASE r.type_name WHEN 'race' THEN 'Q' ELSE 'SS' END)
+                 AS qualifying_position_before_penalties,
+               l.fastest IS NOT NULL AND list_contains(l.names, r.first_name || chr(0) || r.last_name)
+                 OR CASE WHEN l.fastest IS NULL THEN NULL ELSE false END AS fastest_lap_flag
+        FROM session_result r
+        JOIN race_weekend rw ON rw.series_code = r.series_code AND rw.season_year = r.season_year AND rw.round_number = r.round_number
+        JOIN circuit c ON c.circuit_id = rw.circuit_id
+        LEFT JOIN circuit_details d ON d.circuit_name = c.circuit_name
+        LEFT JOIN (SELECT series_code, season_year, round_number,
+                          sum(len(list_filter(sessions, lambda s: s.code = 'S'))) AS sprints
+                   FROM event_schedule GROUP BY 1, 2, 3) w
+          ON w.series_code = r.series_code AND w.season_year = r.season_year AND w.round_number = r.round_number
+        LEFT JOIN (SELECT series_code, season_year, round_number, session_type_code, any_value(fastest) AS fastest,
+                          list(first_name || chr(0) || last_name) AS names
+                   FROM (SELECT *, min(lap_time) OVER (PARTITION BY series_code, season_year, round_number, session_type_code)
+                                     AS fastest
+                         FROM best_laps WHERE lap_time <> -9223372036854775808)
+                   WHERE lap_time = fastest GROUP BY 1, 2, 3, 4) l
+          ON l.series_code = r.series_code AND l.season_year = r.season_year AND l.round_number = r.round_number
+         AND l.session_type_code = CASE r.type_name WHEN 'race' THEN 'R' ELSE 'S' END""",
+})

@@ -118,9 +118,10 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def run_sprint_weekend_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the loaded weekends with their sprint flag and return the flags."""
+    """Fill the flag of the stored weekends in a copy of the warehouse and return the flags."""
     wh, tables = loaded_warehouse(spark, tables_dir)
-    flagged = _stored(spark, "race_weekend", with_sprint_flag(wh.table("race_weekend"), tables.schedule))
+    copy = NormalizedWarehouse(TableStore(spark, fresh_root(spark, "flagged")), base=wh)
+    flagged = copy.replace("race_weekend", with_sprint_flag(wh.table("race_weekend"), tables.schedule))
     return flagged.select(*WEEKEND_KEY, "weekend_name", "is_sprint_weekend")
 
 

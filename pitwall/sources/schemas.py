@@ -54,6 +54,9 @@ SESSION_KINDS = _schema(("session_type_code", S), ("type_name", S), ("is_points_
 CIRCUIT_DETAILS = _schema(("circuit_name", S), ("length_km", DecimalType(5, 3)), ("turns", H), ("direction", S),
                           ("type", S))
 
+BEST_LAPS = _schema(("series_code", S), ("season_year", L), ("round_number", L), ("session_type_code", S),
+                    ("first_name", S), ("last_name", S), ("lap_number", L), ("lap_time", L))
+
 LANDED = {
     "session_results_raw": RAW_RESULTS,
     "event_schedule": EVENT_SCHEDULE,
@@ -63,6 +66,7 @@ LANDED = {
     "nationality_codes": NATIONALITY_CODES,
     "session_kinds": SESSION_KINDS,
     "circuit_details": CIRCUIT_DETAILS,
+    "best_laps": BEST_LAPS,
 }
 
 STAGED_RESULTS = _schema(

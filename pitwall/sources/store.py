@@ -82,19 +82,28 @@ class TableStore:
             number += 1
         return number
 
-    def _commit(self, df: DataFrame, name: str, prefix: str, number: int | None,
-                partition_by: list[str] | None) -> int:
-        staging = f"{self.path(name)}/_staging-{uuid.uuid4().hex}"
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
         counter = Observation(f"rows-{uuid.uuid4().hex[:8]}")
         writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        rows = int(counter.get["rows"])
+        writer.parquet(path)
+        return int(counter.get["rows"])
+
+    def _publish(self, staging: str, name: str, prefix: str, number: int | None = None) -> None:
         number = self._claim(name, prefix) if number is None else number
         target = self._Path(f"{self.path(name)}/{prefix}={number}")
         if self._fs.exists(target) or not self._fs.rename(self._Path(staging), target):
             raise RuntimeError(f"could not commit {target}: it exists or cannot be written")
+
+    def _staging(self, name: str) -> str:
+        return f"{self.path(name)}/_staging-{uuid.uuid4().hex}"
+
+    def _commit(self, df: DataFrame, name: str, prefix: str, number: int | None = None,
+                partition_by: list[str] | None = None) -> int:
+        staging = self._staging(name)
+        rows = self._write(df, staging, partition_by)
+        self._publish(staging, name, prefix, number)
         return rows
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
@@ -117,7 +126,23 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Publish ``df`` as the new version of ``name``; returns its row count."""
-        return self._commit(df, name, "version", None, None)
+        return self._commit(df, name, "version")
+
+    def overwrite_together(self, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish a new version of several tables at once, as the set ``name``; returns them as written.
+
+        One rename publishes them all, so readers never see new and old tables side by side.
+        """
+        staging = self._staging(name)
+        for table, df in tables.items():
+            self._write(df, f"{staging}/{table}")
+        self._publish(staging, name, "version")
+        return {table: self.read_member(name, table, df.schema) for table, df in tables.items()}
+
+    def read_member(self, name: str, table: str, schema: StructType) -> DataFrame:
+        """One table of the newest version of the set ``name``."""
+        newest = self._numbered(name, "version")[-1]
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={newest}/{table}")
 
     def read(self, name: str, schema: StructType, with_batch: bool = False) -> DataFrame:
         """The committed rows of ``name`` (empty with ``schema`` if nothing is committed).

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 LANDED_TABLES = ["session_results_raw", "event_schedule", "price_changes", "team_engines",
-                 "circuit_catalog", "nationality_codes", "session_kinds"]
+                 "circuit_catalog", "nationality_codes", "session_kinds", "circuit_details", "best_laps"]
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
