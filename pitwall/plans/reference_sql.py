@@ -850,4 +850,56 @@ QUERIES.update({
                    WHERE lap_time = fastest GROUP BY 1, 2, 3, 4) l
           ON l.series_code = r.series_code AND l.season_year = r.season_year AND l.round_number = r.round_number
          AND l.session_type_code = CASE r.type_name WHEN 'race' THEN 'R' ELSE 'S' END""",
+    "report_constructor_marks": """
+        SELECT * FROM (WITH marks AS (
+            SELECT constructor_name, series_code, season_year, round_number,
+                   CAST(sum(constructor_race_points) AS DECIMAL(15,2)) AS points
+            FROM constructor_performance WHERE season_year = 2025 GROUP BY 1, 2, 3, 4),
+        placed AS (
+            SELECT m.*, t.constructor_rank,
+                   CAST(coalesce(list_position([21, 3, 6, 9, 8, 11, 19, 13, 22, 4, 14, 12, 7, 20, 24, 10, 18, 5, 2, 16, 1, 15,
+                                                23, 17], m.round_number), 25) AS INTEGER) AS round_place
+            FROM marks m
+            JOIN (SELECT constructor_name, CAST(rank() OVER (ORDER BY sum(points) DESC) AS INTEGER) AS constructor_rank
+                  FROM marks GROUP BY 1) t ON t.constructor_name = m.constructor_name)
+        SELECT *, rank() OVER (ORDER BY constructor_rank, round_place) AS mark_order FROM placed)""",
+    "points_at_every_grain": """
+        SELECT r.series_code, r.season_year, c.circuit_name, r.constructor_name, r.driver.f AS first_name, r.driver.l AS last_name,
+               count(*) AS results, CAST(sum(points_scored) AS DECIMAL(17,2)) AS points,
+               count(*) FILTER (WHERE type_name = 'race' AND finish_position = 1) AS wins,
+               count(*) FILTER (WHERE type_name = 'race' AND finish_position <= 3) AS podiums,
+               count(*) FILTER (WHERE outcome_status = 'dnf') AS dnfs, count(DISTINCT who) AS drivers
+        FROM (SELECT *, {'f': first_name, 'l': last_name} AS driver, {'f': first_name, 'l': last_name} AS who FROM session_result) r
+        JOIN race_weekend rw ON rw.series_code = r.series_code AND rw.season_year = r.season_year AND rw.round_number = r.round_number
+        JOIN circuit c ON c.circuit_id = rw.circuit_id
+        GROUP BY CUBE (r.series_code, r.season_year, c.circuit_name, r.constructor_name, r.driver)""",
+    "extraction_runs": """
+        SELECT series_code, min(extracted_at) AS run_start, max(extracted_at) AS run_end,
+               count(DISTINCT {'y': season_year, 'n': round_number, 'c': session_type_code}) AS sessions, count(*) AS "rows"
+        FROM (SELECT *, sum(starts) OVER (PARTITION BY series_code ORDER BY extracted_at) AS run
+              FROM (SELECT *, CASE WHEN extracted_at - lag(extracted_at) OVER (PARTITION BY series_code ORDER BY extracted_at)
+                                     < INTERVAL 960 SECONDS THEN 0 ELSE 1 END AS starts FROM ingested))
+        GROUP BY series_code, run""",
+    "driver_history": """
+        SELECT * FROM (WITH seen AS (
+            SELECT series_code, first_name, last_name, session_start, extracted_at, driver_number,
+                   CASE WHEN trim(country_code, ' ') NOT IN ('', 'nan') THEN trim(country_code, ' ') END AS country_code,
+                   CASE WHEN trim(team_name, ' ') NOT IN ('', 'nan') THEN trim(team_name, ' ') END AS team_name
+            FROM staged s WHERE session_start IS NOT NULL
+              AND EXISTS (SELECT 1 FROM driver d WHERE d.first_name = s.first_name AND d.last_name = s.last_name)),
+        picked AS (
+            SELECT * FROM seen QUALIFY row_number() OVER (
+                PARTITION BY series_code, first_name, last_name, session_start
+                ORDER BY extracted_at, driver_number NULLS LAST, country_code NULLS LAST, team_name NULLS LAST) = 1),
+        filled AS (
+            SELECT series_code, first_name, last_name, session_start, last_value(driver_number IGNORE NULLS) OVER w AS driver_number,
+                   last_value(country_code IGNORE NULLS) OVER w AS country_code, last_value(team_name IGNORE NULLS) OVER w AS team_name
+            FROM picked WINDOW w AS (PARTITION BY series_code, first_name, last_name ORDER BY session_start)),
+        changed AS (
+            SELECT * FROM filled WINDOW w AS (PARTITION BY series_code, first_name, last_name ORDER BY session_start)
+            QUALIFY row_number() OVER w = 1 OR (driver_number, country_code, team_name)
+                IS DISTINCT FROM (lag(driver_number) OVER w, lag(country_code) OVER w, lag(team_name) OVER w))
+        SELECT series_code, first_name, last_name, driver_number, country_code, team_name, session_start AS valid_from,
+               lead(session_start) OVER (PARTITION BY series_code, first_name, last_name ORDER BY session_start) AS valid_to
+        FROM changed)""",
 })

@@ -80,6 +80,11 @@ STAGED_RESULTS = _schema(
     ("laps_completed", H), ("extracted_at", NTZ),
 )
 
+# What one session's earliest extraction says about a driver.
+HISTORY_OBSERVATIONS = _schema(
+    ("series_code", S), ("first_name", S), ("last_name", S), ("session_start", TS), ("extracted_at", NTZ),
+    ("driver_number", H), ("country_code", S), ("team_name", S))
+
 # Normalized (insert-only) tables.
 COUNTRY = _schema(("country_id", I), ("country_name", S), ("iso_code", S))
 

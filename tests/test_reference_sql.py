@@ -4,7 +4,7 @@ import pytest
 
 from compare import compare_query, duck_connection
 from pitwall.plans import (
-    analytics, approx, completion, ingest, normalize, prices, quality, refresh, reports, staging, star, views,
+    analytics, approx, completion, history, ingest, normalize, prices, quality, refresh, reports, staging, star, totals, views,
 )
 from pitwall.streaming import results
 from pitwall.plans.reference_sql import QUERIES, reference_sql
@@ -84,6 +84,10 @@ JOBS = {
     "approx_most_extracted_drivers": approx.run_approx_most_extracted_drivers,
     "qualifying_vs_race_gain": analytics.run_qualifying_vs_race_gain,
     "sprint_weekend_calendar": quality.run_sprint_weekend_calendar,
+    "report_constructor_marks": reports.run_report_constructor_marks,
+    "points_at_every_grain": totals.run_points_at_every_grain,
+    "extraction_runs": history.run_extraction_runs,
+    "driver_history": history.run_driver_history,
     "complete_star_schema": completion.run_complete_star_schema,
     "stream_ingest_raw": results.run_stream_ingest_raw,
     "stream_dedup_extractions": results.run_stream_dedup_extractions,
