@@ -113,7 +113,7 @@ class TableStore:
     def has_epoch(self, name: str, epoch: int) -> bool:
         return epoch in self._numbered(name, "batch")
 
-    def append_epoch(self, name: str, epoch: int, df: DataFrame) -> int | None:
+    def append_epoch(self, name: str, epoch: int, df: DataFrame, partition_by: list[str] | None = None) -> int | None:
         """Commit ``df`` as batch ``epoch`` unless that batch is already committed.
 
         A streaming micro-batch that is retried after a failure carries the
@@ -122,7 +122,7 @@ class TableStore:
         """
         if self.has_epoch(name, epoch):
             return None
-        return self._commit(df, name, "batch", epoch, None)
+        return self._commit(df, name, "batch", epoch, partition_by)
 
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Publish ``df`` as the new version of ``name``; returns its row count."""

@@ -11,22 +11,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from pitwall.functions import racing as R
 from pitwall.operators.relational import desc, first_per_key
 from pitwall.plans.ingest import SESSION_KEY, session_work_list
 from pitwall.plans.normalize import (
     Lookups, NormalizedWarehouse, load_circuits, load_constructors, load_countries, load_drivers,
-    load_race_weekends, load_sessions, resolve_results, result_candidates,
+    load_race_weekends, load_sessions, rejected_results, resolve_results, result_candidates,
 )
 from pitwall.plans.staging import RAW_RESULT_KEY, stage_session_results
 from pitwall.sources import schemas
-from pitwall.sources.store import TableStore, fresh_root
+from pitwall.sources.store import TableStore, fresh_root, written
 from pitwall.sources.tables import LandedTables
 
 RAW_FILES = "session_results_raw*.parquet"
+STAGED_KEY = [*SESSION_KEY, "first_name", "last_name"]
+# Staged result rows whose session, driver or constructor was unknown when they arrived.
+UNRESOLVED = StructType([schemas.STAGED_RESULTS[c] for c in (*STAGED_KEY, "team_name")])
 RESULT_KEY = ["series_code", "season_year", "round_number", "type_name", "first_name", "last_name"]
 
 
@@ -169,6 +173,10 @@ class StreamingLoad:
     and commit the winners under the epoch id. The current result table is
     the newest committed winner per key, so an earlier extraction that
     arrives late still wins.
+
+    Staging is partitioned by season, and rows that don't resolve yet are
+    kept apart. So a micro-batch reads the seasons of the keys it changes and
+    the unresolved rows, not all that was ever staged.
     """
 
     def __init__(self, spark: SparkSession, tables: LandedTables, store: TableStore):
@@ -176,8 +184,10 @@ class StreamingLoad:
         self.wh = NormalizedWarehouse(store)
         self.lk = Lookups.of(tables)
 
-    def staged(self) -> DataFrame:
-        return self.store.read("staging", schemas.STAGED_RESULTS)
+    def staged(self, keys: DataFrame) -> DataFrame:
+        """The staged rows of the seasons that occur in ``keys``; there are only so many seasons."""
+        seasons = [row[0] for row in keys.select("season_year").distinct().toLocalIterator()]
+        return self.store.read("staging", schemas.STAGED_RESULTS).filter(F.col("season_year").isin(seasons))
 
     def _insert(self, name: str, epoch: int, build: Callable[[], DataFrame]) -> None:
         """Commit a table's new rows under the epoch id; a retried epoch keeps what it had committed."""
@@ -189,7 +199,7 @@ class StreamingLoad:
         return rows.filter(F.col("batch") == epoch).drop("batch")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        self.store.append_epoch("staging", epoch, stage_session_results(batch))
+        self.store.append_epoch("staging", epoch, stage_session_results(batch), partition_by=["season_year"])
         staged = self.store.read("staging", schemas.STAGED_RESULTS, with_batch=True) \
             .filter(F.col("batch") == epoch).drop("batch")
         lk, table = self.lk, self.wh.table
@@ -203,26 +213,31 @@ class StreamingLoad:
         new_weekends = self._inserted("race_weekend", epoch).select(
             "series_code", F.col("season_year").cast("int"), F.col("round_number").cast("int"))
         touched_weekends = staged.select(*weekend).unionByName(new_weekends).distinct()
-        weekend_rows = self.staged().join(touched_weekends, weekend, "left_semi")
+        weekend_rows = self.staged(touched_weekends).join(touched_weekends, weekend, "left_semi")
         self._insert("session", epoch, lambda: load_sessions(weekend_rows, lk, table("race_weekend"), table("session")))
         self._results(staged, epoch)
 
-    def _results(self, staged_batch: DataFrame, epoch: int) -> None:
-        key = ["series_code", "season_year", "round_number", "session_type_code", "first_name", "last_name"]
-        everything = result_candidates(self.staged())
+    def _changed(self, staged_batch: DataFrame, epoch: int) -> DataFrame:
+        """All staged rows of the results that the batch could have changed."""
+        table = self.wh.table
+        if not self.store.has_epoch("unresolved", epoch):
+            self.store.append_epoch("unresolved", epoch, rejected_results(
+                staged_batch, self.lk, table("session"), table("driver"), table("constructor")).select(*UNRESOLVED.fieldNames()))
+        unresolved = self.store.read("unresolved", UNRESOLVED)
         new_drivers = self._inserted("driver", epoch).select("first_name", "last_name")
         new_teams = self._inserted("constructor", epoch).select(F.col("constructor_name").alias("team_name"))
         new_sessions = self._inserted("session", epoch).select(
             "series_code", F.col("season_year").cast("int"), F.col("round_number").cast("int"), "type_name") \
             .join(F.broadcast(self.lk.session_kinds.select("session_type_code", "type_name")), "type_name") \
             .drop("type_name")
-        affected = result_candidates(staged_batch).select(*key) \
-            .unionByName(everything.join(new_drivers, ["first_name", "last_name"], "left_semi").select(*key)) \
-            .unionByName(everything.join(new_teams, ["team_name"], "left_semi").select(*key)) \
-            .unionByName(everything.join(new_sessions, ["series_code", "season_year", "round_number",
-                                                        "session_type_code"], "left_semi").select(*key)) \
-            .distinct()
-        rows = everything.join(affected, key, "left_semi")
+        changed = result_candidates(staged_batch).select(*STAGED_KEY)
+        for new in (new_drivers, new_teams, new_sessions):
+            changed = changed.unionByName(unresolved.join(new, new.columns, "left_semi").select(*STAGED_KEY))
+        changed = written(changed.distinct(), "changed-results")
+        return result_candidates(self.staged(changed)).join(changed, STAGED_KEY, "left_semi")
+
+    def _results(self, staged_batch: DataFrame, epoch: int) -> None:
+        rows = self._changed(staged_batch, epoch)
         wh = self.wh
         resolved = resolve_results(rows, self.lk, wh.table("session"), wh.table("driver"), wh.table("constructor"))
         shaped = resolved.select(
@@ -275,6 +290,49 @@ class LiveLeaderboard(StreamingLoad):
             self.spark.createDataFrame([], schemas.SESSION_RESULT)).schema)
 
 
+OFFICIAL_POINTS = StructType([schemas.SESSION_RESULT[c] for c in (*RESULT_KEY, "points_scored")])
+DRIVER = ["series_code", "first_name", "last_name"]
+
+
+def driver_form(official: DataFrame, races: int = 5) -> DataFrame:
+    """Per series and driver: the mean points of the last races of their latest season, and which race was the last."""
+    driver = Window.partitionBy(*DRIVER).orderBy(F.col("season_year").desc(), F.col("round_number").desc())
+    latest = official.filter("type_name = 'race'") \
+        .withColumns({"_place": F.row_number().over(driver), "_season": F.first("season_year").over(driver)}) \
+        .filter((F.col("_place") <= races) & (F.col("season_year") == F.col("_season")))
+    return latest.groupBy(*DRIVER, "season_year").agg(
+        F.max("round_number").alias("round_number"), F.count(F.lit(1)).cast("int").alias("races"), F.sum("points_scored").alias("_points")) \
+        .select(*DRIVER, "season_year", "round_number", "races", R.exact_mean("_points", "races", 5).alias("form"))
+
+
+class LiveForm(StreamingLoad):
+    """A streaming load that keeps every driver's form, penalties of later extractions included.
+
+    Of each result that a micro-batch changes, the latest extraction gives the
+    official points. Only the drivers of those results get a new form; a
+    retried micro-batch finds what it had committed and gives the same.
+    """
+
+    def _results(self, staged_batch: DataFrame, epoch: int) -> None:
+        if not self.store.has_epoch("official_log", epoch):
+            table = self.wh.table
+            official = resolve_results(self._changed(staged_batch, epoch), self.lk, table("session"), table("driver"),
+                                       table("constructor"), latest=True)
+            self.store.append_epoch("official_log", epoch, official.select(
+                *[F.col(f.name).cast(f.dataType) for f in OFFICIAL_POINTS.fields[:-1]],
+                F.coalesce("points_scored", F.lit(0).cast("decimal(5,2)")).alias("points_scored")))
+        touched = self.store.read("official_log", OFFICIAL_POINTS, with_batch=True) \
+            .filter(F.col("batch") == epoch).select(*DRIVER).distinct()
+        log = self.store.read("official_log", OFFICIAL_POINTS, with_batch=True).join(touched, DRIVER, "left_semi")
+        fresh = driver_form(first_per_key(log, RESULT_KEY, [desc("batch")], ["points_scored"]))
+        if self.store.exists("driver_form"):
+            fresh = self.form().join(touched, DRIVER, "left_anti").unionByName(fresh)
+        self.store.overwrite("driver_form", fresh)
+
+    def form(self) -> DataFrame:
+        return self.store.read("driver_form", driver_form(self.spark.createDataFrame([], OFFICIAL_POINTS)).schema)
+
+
 def _setup(spark: SparkSession, tables_dir: str, label: str):
     tables = LandedTables(spark, tables_dir)
     root = fresh_root(spark, label)
@@ -325,3 +383,10 @@ def run_stream_live_driver_points(spark: SparkSession, tables_dir: str) -> DataF
     board = LiveLeaderboard(spark, tables, store)
     board.run(work_list_rows(landed_stream(spark, tables_dir), tables.schedule), f"{root}/_ck")
     return board.leaderboard()
+
+
+def run_stream_driver_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables, store, root = _setup(spark, tables_dir, "stream-form")
+    live = LiveForm(spark, tables, store)
+    live.run(work_list_rows(landed_stream(spark, tables_dir), tables.schedule), f"{root}/_ck")
+    return live.form()

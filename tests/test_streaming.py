@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +14,7 @@ from landed import raw_row, write_landed
 from pitwall.plans import normalize, staging
 from pitwall.plans.analytics import points_with_sprints
 from pitwall.plans.ingest import ingested_rows
+from pitwall.plans.seasons import official_results
 from pitwall.plans.star import fact_session_result
 from pitwall.sources.store import TableStore
 from pitwall.sources.tables import LandedTables
@@ -155,6 +158,39 @@ def test_watermarked_dedup_passes_every_first_seen_row(spark, scratch_dir):
     assert sorted(r["FirstName"] for r in S.read_file_sink(spark, sink).collect()) == ["Ana", "Bo", "Cy"]
 
 
+def test_form_follows_penalties_and_survives_a_restart(spark, sf0001, landed, scratch_dir):
+    tables = LandedTables(spark, sf0001)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    for parts in ([2, 4], [1, 3]):  # neither the order of extraction nor its reverse, with a restart in between
+        _arrive(landed, inbox, parts)
+        live = S.LiveForm(spark, tables, TableStore(spark, os.path.join(scratch_dir, "store")))
+        live.run(S.work_list_rows(_stream(spark, inbox), tables.schedule), os.path.join(scratch_dir, "ck"))
+    wh, _ = normalize.loaded_warehouse(spark, sf0001)
+    races = defaultdict(list)
+    for r in official_results(wh, normalize.Lookups.of(tables)).filter("type_name = 'race'").collect():
+        races[r.series_code, r.first_name, r.last_name].append((r.season_year, r.round_number, r.points_scored))
+    want = set()
+    for driver, rows in races.items():
+        last = [r for r in sorted(rows) if r[0] == max(rows)[0]][-5:]
+        mean = (sum(r[2] for r in last) / len(last)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        want.add((*driver, *last[-1][:2], len(last), mean))
+    assert {tuple(r) for r in live.form().collect()} == want
+
+
+def test_a_driver_known_late_gets_earlier_results_of_other_seasons(spark, scratch_dir):
+    rows = [raw_row(season_year=2024, session_start=dt.datetime(2024, 3, 1), CountryCode="nan", Points=5.0), raw_row(Points=7.0)]
+    tables = LandedTables(spark, write_landed(spark, os.path.join(scratch_dir, "in"), rows))
+    load = S.StreamingLoad(spark, tables, TableStore(spark, os.path.join(scratch_dir, "store")))
+    load.process(tables.raw.filter("season_year = 2024"), 0)
+    assert load.results().count() == 0
+    load.process(tables.raw.filter("season_year = 2025"), 1)
+    assert sorted(r.season_year for r in load.results().collect()) == [2024, 2025]
+    season = load.staged(spark.createDataFrame([(2024,)], "season_year int"))  # what a batch of that season reads
+    plan = season._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season_year" in plan and [r.season_year for r in season.collect()] == [2024]
+
+
 @pytest.mark.parametrize("stop_after", ["staging", "constructor", "driver", "race_weekend", "session"])
 def test_a_stopped_micro_batch_is_completed_by_its_retry(spark, scratch_dir, stop_after):
     rows = [raw_row(CountryCode="nan", Points=5.0), raw_row(round_number=2, Points=7.0)]
@@ -165,8 +201,8 @@ def test_a_stopped_micro_batch_is_completed_by_its_retry(spark, scratch_dir, sto
     load.process(tables.raw.filter("round_number = 1"), 0)
     commit = store.append_epoch
 
-    def commit_then_stop(name, epoch, df):
-        commit(name, epoch, df)
+    def commit_then_stop(name, epoch, df, **options):
+        commit(name, epoch, df, **options)
         if name.endswith(stop_after):
             raise InterruptedError(name)
 
