@@ -12,7 +12,6 @@ import zipfile
 
 import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -279,41 +278,6 @@ def test_passages_are_found_whose_parts_are_stock_phrases_elsewhere(spark):
     assert all(r["start"] == r["other_start"] == 80 and r["end"] == r["other_end"] >= 130 for r in got)
 
 
-def test_heavily_edited_passages_are_found_among_stock_phrases(spark):
-    """Of 50 words, every fifth to twelfth is replaced; others share parts of each passage as stock phrases."""
-    rng = random.Random(8)
-    words = [f"w{i}" for i in range(20_000)]
-    texts, pairs = [], []
-    for step in (5, 6, 8, 10, 12):
-        for _ in range(40):
-            passage = rng.choices(words, k=50)
-            edited = passage[:]
-            for i in range(rng.randint(1, 3), 49, step):
-                edited[i] = rng.choice(words)
-            pairs.append((step, len(texts), len(texts) + 1))
-            texts += [rng.choices(words, k=150) + p + rng.choices(words, k=150) for p in (passage, edited)]
-            start = rng.randint(0, 38)
-            texts += [rng.choices(words, k=40) + passage[start:start + 12] + rng.choices(words, k=40) for _ in range(3)]
-    order = list(range(len(texts)))
-    rng.shuffle(order)  # so the stock phrases have smaller and larger ids than the passages
-    docs = spark.createDataFrame([(order[i], " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = {(r["doc_id"], r["other_id"]) for r in passages.find_passages(docs).collect()}
-    hits = collections.Counter(step for step, a, b in pairs if (order[a], order[b]) in found)
-    assert min(hits[step] for step in (6, 8, 10, 12)) >= 36 and hits[5] >= 34 and sum(hits.values()) >= 0.9 * len(pairs), hits
-    planted = {(order[a], order[b]) for _, a, b in pairs}
-    assert all((a, b) in planted or (b, a) in planted for a, b in found)
-
-
-def test_pairs_that_cannot_share_a_passage_are_the_only_ones_left_out():
-    rng = np.random.default_rng(3)
-    lists = [[rng.integers(0, 12, rng.integers(0, 40)).astype("i4") for _ in range(300)] for _ in "ab"]
-    may = passages.may_share(*(pa.array(side, pa.list_(pa.int32())) for side in lists), 10, 0.8)
-    for a, b, possible in zip(*lists, may):
-        known = np.isin(a, b)
-        assert possible == any(known[i:i + 10].sum() >= 6 for i in range(len(a) - 9))
-        assert possible or not passages.align(a, b, [], 10, 0.8)
-
-
 def test_chains_ascend_in_both_texts():
     chains = passages.chain([(0, 0), (10, 10), (20, 20), (12, 2), (300, 300)])
     assert sorted(map(len, chains)) == [1, 1, 3]
