@@ -278,6 +278,44 @@ def test_passages_are_found_whose_parts_are_stock_phrases_elsewhere(spark):
     assert all(r["start"] == r["other_start"] == 80 and r["end"] == r["other_end"] >= 130 for r in got)
 
 
+def test_heavily_edited_passages_are_found_among_stock_phrases(spark):
+    """Of 50 words, every fifth to twelfth is replaced; others share parts of each passage as stock phrases."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(20_000)]
+    texts, pairs = [], []
+    for step in (5, 6, 8, 10, 12):
+        for _ in range(60):
+            passage = rng.choices(words, k=50)
+            edited = passage[:]
+            for i in range(rng.randint(1, 3), 49, step):
+                edited[i] = rng.choice(words)
+            pairs.append((step, len(texts), len(texts) + 1))
+            texts += [rng.choices(words, k=150) + p + rng.choices(words, k=150) for p in (passage, edited)]
+            start = rng.randint(0, 38)
+            texts += [rng.choices(words, k=40) + passage[start:start + 12] + rng.choices(words, k=40) for _ in range(3)]
+    order = list(range(len(texts)))
+    rng.shuffle(order)  # so the stock phrases have smaller and larger ids than the passages
+    docs = spark.createDataFrame([(order[i], " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["other_id"]) for r in passages.find_passages(docs).collect()}
+    hits = collections.Counter(step for step, a, b in pairs if (order[a], order[b]) in found)
+    assert sum(hits.values()) >= 0.9 * len(pairs), hits
+    planted = {(order[a], order[b]) for _, a, b in pairs}
+    assert all((a, b) in planted or (b, a) in planted for a, b in found)
+
+
+def test_common_words_are_as_many_as_the_table_of_all_prefixes_gives():
+    rng = random.Random(5)
+    for _ in range(300):
+        a, b = ([rng.randrange(rng.choice((2, 6, 30))) for _ in range(rng.randrange(70))] for _ in "ab")
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        found = passages.common_words(a, b)
+        assert len(found) == longest[-1][-1] and all(a[i] == b[j] for i, j in found)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(found, found[1:]))
+
+
 def test_chains_ascend_in_both_texts():
     chains = passages.chain([(0, 0), (10, 10), (20, 20), (12, 2), (300, 300)])
     assert sorted(map(len, chains)) == [1, 1, 3]
