@@ -57,6 +57,13 @@ def word_hashes(texts: Sequence[str], apart: np.ndarray = SPACE,
     return hashes, np.searchsorted(text_ends, starts, side="right")
 
 
+def word_lengths(texts: Sequence[str]) -> np.ndarray:
+    """The bytes in each word between ASCII white space, in the order of ``word_hashes``."""
+    data = np.frombuffer(b"\n".join([*(text.encode("utf-8", "replace") for text in texts), b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]])))
+    return edges[1::2] - edges[::2]
+
+
 def shingle_hashes(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``size`` words, and its text; a shorter text is one run of all its words."""
     words, text = word_hashes(texts)
