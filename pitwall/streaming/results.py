@@ -35,12 +35,15 @@ RESULT_KEY = ["series_code", "season_year", "round_number", "type_name", "first_
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str = RAW_FILES,
-                  files_per_batch: int | None = 1) -> DataFrame:
-    """Result files arriving in ``folder`` as a stream, read with the declared schema."""
-    reader = spark.readStream.schema(schemas.RAW_RESULTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+                  files_per_batch: int | None = None, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Result files arriving in ``folder`` as a stream, read with the declared schema.
+
+    A micro-batch takes the files that have arrived, up to ``batch_bytes``. So
+    catching up takes as many micro-batches as the data needs, however small
+    its files are. ``files_per_batch`` limits their number instead.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schemas.RAW_RESULTS).options(**limit).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def work_list_rows(stream: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -111,6 +111,18 @@ def test_late_rows_go_to_the_side_table(spark, sf0001, landed, scratch_dir):
     assert not compare_rows(got.collect(), want.collect(), got.columns)
 
 
+@pytest.mark.parametrize("limit, batches", [({}, 1), ({"batch_bytes": 1}, PARTS)])
+def test_small_files_share_a_micro_batch(spark, sf0001, landed, scratch_dir, limit, batches):
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    _arrive(landed, inbox, range(1, PARTS + 1))
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    stream = S.landed_stream(spark, inbox, **limit)
+    S.stream_late_diversion(S.work_list_rows(stream, LandedTables(spark, sf0001).schedule), store,
+                            os.path.join(scratch_dir, "ck"))
+    assert len(store._numbered("on_time", "batch")) == batches
+
+
 def test_hourly_activity_counts_every_row(spark, sf0001, landed, scratch_dir):
     tables = LandedTables(spark, sf0001)
     inbox = os.path.join(scratch_dir, "inbox")
