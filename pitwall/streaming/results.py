@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from pitwall.functions import racing as R
 from pitwall.operators.relational import desc, first_per_key
-from pitwall.plans.ingest import SESSION_CODES, SESSION_KEY, WEEKEND_KEY
+from pitwall.plans.ingest import SESSION_KEY, work_list_rows
 from pitwall.plans.normalize import (
     Lookups, NormalizedWarehouse, load_circuits, load_constructors, load_countries, load_drivers,
     load_race_weekends, load_sessions, rejected_results, resolve_results, result_candidates,
@@ -48,16 +48,6 @@ def landed_stream(spark: SparkSession, folder: str, pattern: str = RAW_FILES,
     return spark.readStream.schema(schemas.RAW_RESULTS).options(**limit).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def work_list_rows(stream: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Stream rows of work-list sessions (a stream-static semi join on the calendar).
-
-    The work list has the same codes on every weekend, so the join needs only
-    the weekends. Every micro-batch reads them anew.
-    """
-    weekends = schedule.filter(~F.col("is_testing")).select(*WEEKEND_KEY).distinct()
-    return stream.filter(F.col("session_type_code").isin(*SESSION_CODES)).join(weekends, WEEKEND_KEY, "left_semi")
-
-
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -4,6 +4,7 @@ import os
 import re
 
 from pitwall.plans import analytics, normalize, quality, staging, views
+from pitwall.plans.ingest import ingested_rows
 from pitwall.sources.tables import LandedTables
 
 LIBRARY = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "pitwall")
@@ -37,6 +38,16 @@ def test_only_team_name_normalisation_uses_python_and_it_is_vectorised(spark, sf
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
+def test_landed_rows_stay_in_place_however_long_the_calendar(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ingested_rows(LandedTables(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_library_avoids_driver_side_data_and_cross_joins():
     offenders = []
     for folder, inner, files in os.walk(LIBRARY):

@@ -88,3 +88,11 @@ def test_two_writers_with_the_same_listing_both_keep_their_rows(spark, scratch_d
     assert first.append("t", spark.range(3)) == 3
     assert second.append("t", spark.range(2)) == 2
     assert TableStore(spark, scratch_dir).read("t", spark.range(1).schema).count() == 5
+
+
+def test_partitions_are_written_side_by_side_in_any_session(spark, scratch_dir):
+    other = spark.newSession()  # a stream's micro-batches also come with a session of their own
+    rows = other.range(100).selectExpr("id", "id % 7 AS season_year")
+    TableStore(spark, scratch_dir).append("raw", rows, partition_by=["season_year"])
+    assert int(other.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 7
+    assert spark.read.parquet(f"{scratch_dir}/raw").count() == 100
