@@ -48,6 +48,13 @@ def test_landed_rows_stay_in_place_however_long_the_calendar(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_repeats_are_dropped_with_one_sort_in_parts_that_do_not_grow(spark, sf001):
+    tables = LandedTables(spark, sf001)
+    parts = tables.partitions("session_results_raw", each=10_000)
+    assert parts > tables.partitions("session_results_raw", each=20_000) > tables.partitions("session_results_raw")
+    assert _plan(staging.run_dedup_raw_extractions(spark, sf001)).count(" Sort [") == 1
+
+
 def test_library_avoids_driver_side_data_and_cross_joins():
     offenders = []
     for folder, inner, files in os.walk(LIBRARY):
