@@ -48,6 +48,12 @@ def test_landed_rows_stay_in_place_however_long_the_calendar(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_drivers_are_chosen_without_sorting_all_rows(spark, sf001):
+    tables = LandedTables(spark, sf001)
+    plan = _plan(normalize.driver_sightings(staging.staged_rows(tables), normalize.Lookups.of(tables)))
+    assert "HashAggregate" in plan and "Sort" not in plan.replace("SortMergeJoin", "")
+
+
 def test_repeats_are_dropped_with_one_sort_in_parts_that_do_not_grow(spark, sf001):
     tables = LandedTables(spark, sf001)
     parts = tables.partitions("session_results_raw", each=10_000)
