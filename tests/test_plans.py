@@ -3,8 +3,9 @@
 import os
 import re
 
-from pitwall.plans import analytics, normalize, quality, staging, views
+from pitwall.plans import analytics, normalize, quality, staging, totals, views
 from pitwall.plans.ingest import ingested_rows
+from pitwall.plans.star import built_star
 from pitwall.sources.tables import LandedTables
 
 LIBRARY = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "pitwall")
@@ -61,6 +62,12 @@ def test_repeats_are_dropped_with_one_sort_in_parts_that_do_not_grow(spark, sf00
     assert _plan(staging.run_dedup_raw_extractions(spark, sf001)).count(" Sort [") == 1
 
 
+def test_totals_do_not_shuffle_a_copy_of_the_results_per_grain(spark, sf001):
+    wh, _ = normalize.loaded_warehouse(spark, sf001)
+    fact = built_star(spark, sf001)["fact_session_result"]
+    assert "Expand" not in _plan(totals.points_at_every_grain(fact, wh.table("constructor"), wh.table("circuit")))
+
+
 def test_library_avoids_driver_side_data_and_cross_joins():
     offenders = []
     for folder, inner, files in os.walk(LIBRARY):
