@@ -224,3 +224,10 @@ def test_a_stopped_micro_batch_is_completed_by_its_retry(spark, scratch_dir, sto
     store.append_epoch = commit
     load.process(tables.raw.filter("round_number = 2"), 1)
     assert sorted(r["round_number"] for r in load.results().collect()) == [1, 2]
+
+
+def test_the_state_of_a_stream_is_on_disk_and_not_counted(spark, scratch_dir):
+    S.landed_stream(spark, scratch_dir)
+    store = "spark.sql.streaming.stateStore"
+    assert spark.conf.get(f"{store}.providerClass").endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(f"{store}.rocksdb.trackTotalNumberOfRows") == "false"
