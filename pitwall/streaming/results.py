@@ -33,6 +33,8 @@ STAGED_KEY = [*SESSION_KEY, "first_name", "last_name"]
 # Staged result rows whose session, driver or constructor was unknown when they arrived.
 UNRESOLVED = StructType([schemas.STAGED_RESULTS[c] for c in (*STAGED_KEY, "team_name")])
 RESULT_KEY = ["series_code", "season_year", "round_number", "type_name", "first_name", "last_name"]
+# What the staged rows say about events and sessions: one row per session and event name, with the earliest start.
+STAGED_SESSIONS = StructType([schemas.STAGED_RESULTS[c] for c in (*SESSION_KEY, "event_name", "session_start")])
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str = RAW_FILES,
@@ -175,7 +177,8 @@ class StreamingLoad:
 
     Staging is partitioned by season, and rows that don't resolve yet are
     kept apart. So a micro-batch reads the seasons of the keys it changes and
-    the unresolved rows, not all that was ever staged.
+    the unresolved rows, not all that was ever staged. Circuits, weekends and
+    sessions come from a summary with one row per staged session.
     """
 
     def __init__(self, spark: SparkSession, tables: LandedTables, store: TableStore):
@@ -205,14 +208,18 @@ class StreamingLoad:
         self._insert("country", epoch, lambda: load_countries(staged, lk, table("country")))
         self._insert("constructor", epoch, lambda: load_constructors(staged, table("country"), table("constructor")))
         self._insert("driver", epoch, lambda: load_drivers(staged, lk, table("country"), table("driver")))
-        self._insert("circuit", epoch, lambda: load_circuits(staged, lk, table("country"), table("circuit")))
+        self.store.append_epoch("staged_sessions", epoch, staged.groupBy(*SESSION_KEY, "event_name")
+                                .agg(F.min("session_start").alias("session_start")))
+        all_sessions = self.store.read("staged_sessions", STAGED_SESSIONS, with_batch=True)
+        seen = all_sessions.filter(F.col("batch") == epoch).drop("batch")
+        self._insert("circuit", epoch, lambda: load_circuits(seen, lk, table("country"), table("circuit")))
         self._insert("race_weekend", epoch,
-                     lambda: load_race_weekends(staged, lk, table("circuit"), table("race_weekend")))
+                     lambda: load_race_weekends(seen, lk, table("circuit"), table("race_weekend")))
         weekend = ["series_code", "season_year", "round_number"]
         new_weekends = self._inserted("race_weekend", epoch).select(
             "series_code", F.col("season_year").cast("int"), F.col("round_number").cast("int"))
-        touched_weekends = staged.select(*weekend).unionByName(new_weekends).distinct()
-        weekend_rows = self.staged(touched_weekends).join(touched_weekends, weekend, "left_semi")
+        touched_weekends = seen.select(*weekend).unionByName(new_weekends).distinct()
+        weekend_rows = all_sessions.drop("batch").join(touched_weekends, weekend, "left_semi")
         self._insert("session", epoch, lambda: load_sessions(weekend_rows, lk, table("race_weekend"), table("session")))
         self._results(staged, epoch)
 
@@ -222,6 +229,8 @@ class StreamingLoad:
         if not self.store.has_epoch("unresolved", epoch):
             self.store.append_epoch("unresolved", epoch, rejected_results(
                 staged_batch, self.lk, table("session"), table("driver"), table("constructor")).select(*UNRESOLVED.fieldNames()))
+        if self.store.epochs("staging") == [epoch]:  # nothing else is staged, so the batch holds all rows of its results
+            return result_candidates(staged_batch)
         unresolved = self.store.read("unresolved", UNRESOLVED)
         new_drivers = self._inserted("driver", epoch).select("first_name", "last_name")
         new_teams = self._inserted("constructor", epoch).select(F.col("constructor_name").alias("team_name"))

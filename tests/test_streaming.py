@@ -231,3 +231,15 @@ def test_the_state_of_a_stream_is_on_disk_and_not_counted(spark, scratch_dir):
     store = "spark.sql.streaming.stateStore"
     assert spark.conf.get(f"{store}.providerClass").endswith("RocksDBStateStoreProvider")
     assert spark.conf.get(f"{store}.rocksdb.trackTotalNumberOfRows") == "false"
+
+
+def test_sessions_are_loaded_from_one_row_each_with_the_earliest_start(spark, scratch_dir):
+    rows = [raw_row(FirstName=name, session_start=dt.datetime(2025, 3, day)) for name, day in (("Ana", 8), ("Bo", 7), ("Cy", 9))]
+    tables = LandedTables(spark, write_landed(spark, os.path.join(scratch_dir, "in"), [*rows, raw_row(round_number=2)]))
+    load = S.StreamingLoad(spark, tables, TableStore(spark, os.path.join(scratch_dir, "store")))
+    for epoch, number in enumerate((1, 2)):
+        load.process(tables.raw.filter(F.col("round_number") == number), epoch)
+    staged = load.store.read("staged_sessions", S.STAGED_SESSIONS).select("round_number", F.day("session_start"))
+    loaded = load.wh.table("session").select("round_number", F.day("start_datetime"))
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, loaded.collect())) == [(1, 7), (2, 15)]
+    assert load.results().count() == 4
