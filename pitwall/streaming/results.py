@@ -285,7 +285,9 @@ class LiveLeaderboard(StreamingLoad):
         super().process(batch, epoch)
         touched = self.store.read("session_result_log", schemas.SESSION_RESULT, with_batch=True) \
             .filter(F.col("batch") == epoch).select("series_code", "season_year").distinct()
-        fresh = live_driver_points(self.results().join(touched, ["series_code", "season_year"], "left_semi"))
+        log = self.store.read("session_result_log", schemas.SESSION_RESULT, with_batch=True) \
+            .join(touched, ["series_code", "season_year"], "left_semi")
+        fresh = live_driver_points(first_per_key(log, RESULT_KEY, [desc("batch")], ["points_scored"]))
         board = self.leaderboard()
         if board is not None:
             fresh = board.join(touched, ["series_code", "season_year"], "left_anti").unionByName(fresh)

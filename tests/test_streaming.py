@@ -243,3 +243,14 @@ def test_sessions_are_loaded_from_one_row_each_with_the_earliest_start(spark, sc
     loaded = load.wh.table("session").select("round_number", F.day("start_datetime"))
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, loaded.collect())) == [(1, 7), (2, 15)]
     assert load.results().count() == 4
+
+
+def test_the_leaderboard_follows_an_earlier_extraction_that_arrives_later(spark, scratch_dir):
+    late = dt.datetime(2025, 4, 1)
+    rows = [raw_row(Points=5.0, extracted_at=late), raw_row(Points=7.0), raw_row(season_year=2024, Points=1.0, extracted_at=late)]
+    tables = LandedTables(spark, write_landed(spark, os.path.join(scratch_dir, "in"), rows))
+    board = S.LiveLeaderboard(spark, tables, TableStore(spark, os.path.join(scratch_dir, "store")))
+    for epoch, batch in enumerate((F.col("extracted_at") == late, F.col("extracted_at") < late)):
+        board.process(tables.raw.filter(batch), epoch)
+    got = {(r.season_year, r.driver_name, float(r.points), r.sessions) for r in board.leaderboard().collect()}
+    assert got == {(2024, "Ana Alpha", 1.0, 1), (2025, "Ana Alpha", 7.0, 1)}
