@@ -48,13 +48,13 @@ def _known(text: str) -> Column:
 
 
 def driver_observations(staged: DataFrame, drivers: DataFrame) -> DataFrame:
-    """What the earliest extraction says about each loaded driver in each session."""
-    rows = staged.filter(F.col("session_start").isNotNull()).join(drivers, ["first_name", "last_name"], "left_semi") \
-        .withColumns({c: _known(c) for c in ("country_code", "team_name")})
-    return first_observations(rows)
+    """What each extraction says about the loaded drivers in each session."""
+    return staged.filter(F.col("session_start").isNotNull()).join(drivers, ["first_name", "last_name"], "left_semi") \
+        .withColumns({c: _known(c) for c in ("country_code", "team_name")}).select(*HISTORY_OBSERVATIONS.fieldNames())
 
 
 def first_observations(rows: DataFrame) -> DataFrame:
+    """Of each driver and session, what the earliest extraction says."""
     order = ["extracted_at", *TRACKED]
     return first_per_key(rows, [*DRIVER, "session_start"], [asc(c) for c in order], order).select(*HISTORY_OBSERVATIONS.fieldNames())
 
@@ -78,7 +78,8 @@ def update_driver_history(store: TableStore, staged: DataFrame, drivers: DataFra
 
     The store keeps one observation per driver and session; of old and new
     ones the earliest extraction counts, so the order of updates does not
-    matter and a repeated one changes nothing. Only drivers with new rows get
+    matter and a repeated one changes nothing. Old and new ones are sorted
+    together, once. Only drivers with new rows get
     their versions rebuilt.
     """
     new = driver_observations(staged, drivers)

@@ -3,7 +3,7 @@
 import os
 import re
 
-from pitwall.plans import analytics, normalize, quality, staging, totals, views
+from pitwall.plans import analytics, history, normalize, quality, staging, totals, views
 from pitwall.plans.ingest import ingested_rows
 from pitwall.plans.star import built_star
 from pitwall.sources.tables import LandedTables
@@ -62,6 +62,13 @@ def test_repeats_are_dropped_with_one_sort_in_parts_that_do_not_grow(spark, sf00
     assert _plan(staging.run_dedup_raw_extractions(spark, sf001)).count(" Sort [") == 1
 
 
+def test_old_and_new_observations_are_sorted_together(spark, sf001):
+    wh, _ = normalize.loaded_warehouse(spark, sf001)
+    new = history.driver_observations(normalize.staged_from(wh), wh.table("driver"))
+    assert "Aggregate" not in _plan(new)
+    assert _plan(history.first_observations(new.union(new))).count("SortAggregate") == 2  # before and after one shuffle
+
+
 def test_totals_do_not_shuffle_a_copy_of_the_results_per_grain(spark, sf001):
     wh, _ = normalize.loaded_warehouse(spark, sf001)
     fact = built_star(spark, sf001)["fact_session_result"]
