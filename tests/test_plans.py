@@ -6,6 +6,7 @@ import re
 from pitwall.plans import analytics, history, normalize, quality, staging, totals, views
 from pitwall.plans.ingest import ingested_rows
 from pitwall.plans.star import built_star
+from pitwall.session import ensure_shuffle_partitions
 from pitwall.sources.tables import LandedTables
 
 LIBRARY = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "pitwall")
@@ -62,6 +63,18 @@ def test_repeats_are_dropped_with_one_sort_in_parts_that_do_not_grow(spark, sf00
     assert _plan(staging.run_dedup_raw_extractions(spark, sf001)).count(" Sort [") == 1
 
 
+def test_shuffles_get_more_partitions_with_larger_tables(spark, sf001, monkeypatch):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(LandedTables, "partitions", lambda self, table: 57)
+    try:
+        assert re.search(r"hashpartitioning\(series_code#\d+, 57\)", _plan(LandedTables(spark, sf001).raw.groupBy("series_code").count()))
+        ensure_shuffle_partitions(spark, 3)  # never fewer than a larger table asked for
+        assert spark.conf.get(name) == "57"
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def test_old_and_new_observations_are_sorted_together(spark, sf001):
     wh, _ = normalize.loaded_warehouse(spark, sf001)
     new = history.driver_observations(normalize.staged_from(wh), wh.table("driver"))
